@@ -12,6 +12,9 @@ when it exists. On top of Spark's behaviour these writers
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import urlsplit
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,13 +40,18 @@ def _check_mode(mode: str) -> str:
 
 
 def _norm(path: str) -> str:
-    return path.removeprefix("file:").rstrip("/")
+    """A path as ``scheme://host/clean/path``; plain and ``file:`` paths share one form."""
+    parts = urlsplit(path)
+    scheme = parts.scheme if parts.scheme not in ("", "file") else "file"
+    clean = posixpath.normpath("/" + parts.path.lstrip("/"))
+    return f"{scheme}://{parts.netloc}{clean}"
 
 
 def _guard_self_overwrite(df: DataFrame, path: str) -> None:
-    target = _norm(path) + "/"
+    target = _norm(path)
     for f in df.inputFiles():
-        if _norm(f).startswith(target) or _norm(f) == target.rstrip("/"):
+        source = _norm(f)
+        if source == target or source.startswith(target.rstrip("/") + "/"):
             raise SelfOverwriteError(f"batch reads from {path}, which it would overwrite")
 
 
