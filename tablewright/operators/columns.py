@@ -65,3 +65,17 @@ def drop_null_rows(df: DataFrame, required: Iterable[str]) -> DataFrame:
     required = list(required)
     _require(df, required)
     return df.na.drop(how="any", subset=required)
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows where ``condition`` is true, evaluated after the steps that feed it.
+
+    Catalyst pushes a plain ``filter`` on a computed column below the projection that
+    computes it, copying the expression into the filter. For a costly expression - parsing
+    a JSON document - the work is then done twice per row, and before any repartition
+    meant to spread it. Dropping rows inside a generator (an element-less ``explode``)
+    keeps the test where it is written, on values computed once.
+    """
+    marker = "_tw_keep"
+    return (df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(marker))
+            .drop(marker))

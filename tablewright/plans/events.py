@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import json, nested, scalars
-from tablewright.operators import windows
+from tablewright.operators import columns, partitions, windows
 from tablewright.sources import schemas, tables, writers
 
 NORMALIZED_COLUMNS = ["feed_id", "customer_id", "city", "age", "amount", "tags"]
@@ -27,9 +27,12 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``well_formed`` (NULL for a NULL document) and ``amount_ok``.
 
     Fields of a document that is not well formed are NULL, even where the parser could
-    recover a prefix of it.
+    recover a prefix of it. Parsing is the costly step, so a feed stored in too few splits
+    is first spread over all cores.
     """
     doc = json.parse_json("raw_json", schemas.EVENT_DOCUMENT)
+    if not feed.isStreaming:
+        feed = partitions.spread_small_input(feed)
     parsed = feed.withColumns({_DOC: doc, _WELL_FORMED: json.is_json_object("raw_json")})
 
     def field(path: str) -> Column:
@@ -51,7 +54,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 def _normalized(parsed: DataFrame) -> DataFrame:
     amount = F.coalesce(F.col("amount_text").cast("double"), F.lit(0.0))
-    return parsed.filter(F.col("amount_ok")).withColumn("amount", amount)
+    return columns.keep_where(parsed, F.col("amount_ok")).withColumn("amount", amount)
 
 
 def normalize(feed: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def normalize(feed: DataFrame) -> DataFrame:
 
 def quarantined(feed: DataFrame) -> DataFrame:
     """The events ``normalize`` leaves out: ``feed_id`` and ``raw_json``."""
-    return parse_feed(feed).filter(~F.col("amount_ok")).select("feed_id", "raw_json")
+    return columns.keep_where(parse_feed(feed), ~F.col("amount_ok")).select("feed_id", "raw_json")
 
 
 def normalize_to_folders(feed: DataFrame, output_path: str, quarantine_path: str,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import aggregates, joins, ordering, windows
+from tablewright.operators import aggregates, joins, ordering, partitions, windows
 from tablewright.sources import tables
 
 SALE_COLUMNS = ["sale_id", "customer_id", "sale_date", "amount"]
@@ -50,8 +50,11 @@ def keep_best_daily_sale(sales: DataFrame) -> DataFrame:
     """One sale per (customer, date): the highest amount, ties to the smallest sale id.
 
     Identical re-delivered rows collapse to one, and running it again changes nothing.
+    The per-group limit runs before the shuffle, so a table stored in too few splits is
+    first spread over all cores.
     """
-    return windows.dedup_keep_first(sales, ["customer_id", "sale_date"], best_sale_first())
+    return windows.dedup_keep_first(partitions.spread_small_input(sales),
+                                    ["customer_id", "sale_date"], best_sale_first())
 
 
 DEDUP_DAILY_SALES_SQL = """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators import windows
+from tablewright.operators import columns, windows
 from tablewright.plans import events as batch_events
 from tablewright.sources import schemas
 from tablewright.streaming.feeds import batch_folder, read_stream, run_to_end, write_batches
@@ -32,7 +32,7 @@ def _normalize_batch(output: str, quarantine: str):
         parsed = batch_events.parse_feed(batch).persist()
         (batch_events._normalized(parsed).select(*batch_events.NORMALIZED_COLUMNS)
          .write.mode("overwrite").parquet(batch_folder(output, batch_id)))
-        (parsed.filter(~F.col("amount_ok")).select("feed_id", "raw_json")
+        (columns.keep_where(parsed, ~F.col("amount_ok")).select("feed_id", "raw_json")
          .write.mode("overwrite").parquet(batch_folder(quarantine, batch_id)))
         parsed.unpersist()
     return handle
