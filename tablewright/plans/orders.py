@@ -202,3 +202,16 @@ def high_value_orders_by_region(spark: SparkSession, base_dir: str,
             .groupBy("region")
             .agg(F.sum("orders").alias("orders"),
                  F.sum("amount").cast("double").alias("total_amount")))
+
+
+ORDER_REJECTIONS_BY_COUNTRY_SQL = f"""
+WITH v AS ({ORDER_VALIDATION_SQL})
+SELECT country, reject_reason, COUNT(*) AS orders FROM v GROUP BY 1, 2
+"""
+
+
+def order_rejections_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web orders per country and validation outcome (NULL reason: clean), to watch the
+    quality of each country's feed before loading."""
+    return (validate_orders(tables.web_orders(spark, base_dir))
+            .groupBy("country", "reject_reason").agg(F.count(F.lit(1)).alias("orders")))

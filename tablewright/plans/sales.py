@@ -244,3 +244,53 @@ def inactive_customers_by_region(spark: SparkSession, base_dir: str) -> DataFram
     """Number of lookup customers without any sale, per region."""
     return (customers_without_sales(spark, base_dir).groupBy("region")
             .agg(F.count(F.lit(1)).alias("customers")))
+
+
+MONTHLY_REGION_SALES_SQL = """
+SELECT CASE WHEN regexp_full_match(s.sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN substr(s.sale_date, 1, 7) END AS month,
+       d.region, COUNT(*) AS sales, CAST(SUM(s.amount) AS BIGINT) AS total_sales
+FROM daily_sales s LEFT JOIN customer_dim d ON s.customer_id = d.customer_id
+GROUP BY 1, 2
+"""
+
+
+def monthly_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale count and total per month (``YYYY-MM``; NULL for a missing or malformed date)
+    and customer region, reduced per customer and month before the join."""
+    sales = tables.daily_sales(spark, base_dir)
+    month = F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                   F.substring("sale_date", 1, 7))
+    per_customer_month = sales.groupBy("customer_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
+    return (per_customer_month.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
+            .groupBy("month", "region")
+            .agg(F.sum("sales").alias("sales"), F.sum("amount").alias("total_sales")))
+
+
+TOP_CUSTOMERS_BY_REGION_SQL = """
+SELECT region, customer_id, total_sales, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT d.region, t.customer_id, t.total_sales,
+         ROW_NUMBER() OVER (PARTITION BY d.region
+                            ORDER BY t.total_sales DESC NULLS LAST, t.customer_id) AS rank
+  FROM (SELECT customer_id, CAST(SUM(amount) AS BIGINT) AS total_sales FROM daily_sales
+        WHERE customer_id IS NOT NULL GROUP BY customer_id) t
+  JOIN customer_dim d ON t.customer_id = d.customer_id)
+WHERE rank <= 3
+"""
+
+
+def top_customers_by_region(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` customers with the largest sales total in each region, ranked 1..n (ties
+    by customer id; customers of unknown region are left out).
+
+    A region holds a large share of all customers, so ranking inside one task per region
+    would not scale; Spark keeps each region's top ``n`` inside every task before the
+    shuffle, so the final ranking sees at most ``n`` rows per region and task.
+    """
+    totals = (tables.daily_sales(spark, base_dir).filter(F.col("customer_id").isNotNull())
+              .groupBy("customer_id").agg(F.sum("amount").alias("total_sales")))
+    ranked = windows.number_rows(
+        totals.join(tables.customer_dim(spark, base_dir), "customer_id", "inner"), "region",
+        [F.col("total_sales").desc_nulls_last(), F.col("customer_id").asc()], "rank")
+    return ranked.filter(F.col("rank") <= n).select("region", "customer_id", "total_sales", "rank")

@@ -84,3 +84,10 @@ def test_split_windows_shuffle_the_rows_once(spark, sf):
                    if "Exchange hashpartitioning(customer_id" in line]
     assert len(by_group) == 2 and not by_customer
     assert F is not None
+
+
+def test_top_customers_rank_before_the_region_shuffle(spark, sf):
+    plan = _plan(sales.top_customers_by_region(spark, sf))
+    partial = plan.index("WindowGroupLimit [region")
+    assert "Partial" in plan[partial:partial + 300]
+    assert "partial_sum(amount" in plan
