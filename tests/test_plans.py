@@ -88,6 +88,9 @@ def test_split_windows_shuffle_the_rows_once(spark, sf):
 
 def test_top_customers_rank_before_the_region_shuffle(spark, sf):
     plan = _plan(sales.top_customers_by_region(spark, sf))
-    partial = plan.index("WindowGroupLimit [region")
-    assert "Partial" in plan[partial:partial + 300]
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines)
+               if "WindowGroupLimit [region" in line and line.rstrip().endswith("Partial")]
+    shuffle = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(region" in line]
+    assert partial and shuffle and partial[0] > shuffle[0]
     assert "partial_sum(amount" in plan
