@@ -52,15 +52,18 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def _normalized(parsed: DataFrame) -> DataFrame:
+def normalize_parsed(parsed: DataFrame, also: Column | None = None) -> DataFrame:
+    """Rows of ``parse_feed`` whose amount is usable (and ``also`` holds), with
+    ``amount`` as a double, NULL or missing amounts as 0.0."""
     amount = F.coalesce(F.col("amount_text").cast("double"), F.lit(0.0))
-    return columns.keep_where(parsed, F.col("amount_ok")).withColumn("amount", amount)
+    keep = F.col("amount_ok") if also is None else F.col("amount_ok") & also
+    return columns.keep_where(parsed, keep).withColumn("amount", amount)
 
 
 def normalize(feed: DataFrame) -> DataFrame:
     """Customer, city, age, numeric amount (NULL or missing as 0.0) and tags per event,
     leaving out the events whose amount is not a number."""
-    return _normalized(parse_feed(feed)).select(*NORMALIZED_COLUMNS)
+    return normalize_parsed(parse_feed(feed)).select(*NORMALIZED_COLUMNS)
 
 
 def quarantined(feed: DataFrame) -> DataFrame:

@@ -25,6 +25,33 @@ DEFAULT_CONF = {
 }
 
 
+def large_cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings sized for a batch run over ``input_bytes`` of Parquet on a given cluster.
+
+    Scan splits of 256 MiB keep the task count manageable at 100 TB (about 400,000 map
+    tasks) while fitting in executor memory. Shuffles start with one partition per GiB of
+    input - the shuffled data is usually a fraction of the input once columns are pruned
+    and aggregates combined in each task - never fewer than three waves of the cluster's
+    cores and never more than 100,000, since the driver tracks every map output of every
+    partition. Adaptive execution then merges small partitions towards 256 MiB and splits
+    skewed join partitions over 1 GiB.
+    """
+    cores = max(1, executor_cores * executors)
+    partitions = min(100_000, max(3 * cores, input_bytes // 1024 ** 3))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 ** 2),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 ** 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 ** 3),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(app_name: str = "tablewright", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:

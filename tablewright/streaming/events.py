@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tablewright.operators import columns, windows
 from tablewright.plans import events as batch_events
+from tablewright.session import run_folder
 from tablewright.sources import schemas
 from tablewright.streaming.feeds import batch_folder, read_stream, run_to_end, write_batches
 
@@ -20,6 +21,15 @@ FEED_FILE = "json_feed.parquet"
 
 WINDOW_COLUMNS = ["city", "window_start", "window_end", "events", "total_amount"]
 
+NORMALIZED_SCHEMA = T.StructType([
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+])
+
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = FEED_FILE,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,7 +40,7 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = FEED_F
 def _normalize_batch(output: str, quarantine: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = batch_events.parse_feed(batch).persist()
-        (batch_events._normalized(parsed).select(*batch_events.NORMALIZED_COLUMNS)
+        (batch_events.normalize_parsed(parsed).select(*batch_events.NORMALIZED_COLUMNS)
          .write.mode("overwrite").parquet(batch_folder(output, batch_id)))
         (columns.keep_where(parsed, ~F.col("amount_ok")).select("feed_id", "raw_json")
          .write.mode("overwrite").parquet(batch_folder(quarantine, batch_id)))
@@ -42,31 +52,18 @@ def normalize_stream(feed: DataFrame, output: str, quarantine: str, checkpoint:
     """Start normalising the event stream into ``output``, documents with a non-numeric
     amount going to ``quarantine``. Each micro-batch is parsed once and written to its own
     batch folder in both places."""
-    return write_batches(feed, checkpoint, _normalize_batch(output, quarantine),
-                         query_name=None)
+    return write_batches(feed, checkpoint, _normalize_batch(output, quarantine))
 
 
 def read_normalized(spark: SparkSession, output: str) -> DataFrame:
     """The normalised events written by ``normalize_stream`` so far."""
-    schema = T.StructType([f for f in _NORMALIZED_SCHEMA.fields])
-    return spark.read.schema(schema).parquet(output).select(*batch_events.NORMALIZED_COLUMNS)
-
-
-_NORMALIZED_SCHEMA = T.StructType([
-    T.StructField("feed_id", T.LongType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("age", T.IntegerType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("tags", T.ArrayType(T.StringType())),
-])
+    return spark.read.schema(NORMALIZED_SCHEMA).parquet(output).select(*NORMALIZED_SCHEMA.names)
 
 
 def timed_events(feed: DataFrame) -> DataFrame:
     """Normalised events with their UTC ``event_time``; rows without one are dropped."""
     parsed = batch_events.event_times(batch_events.parse_feed(feed))
-    return (batch_events._normalized(parsed)
-            .filter(F.col("event_time").isNotNull())
+    return (batch_events.normalize_parsed(parsed, also=F.col("event_time").isNotNull())
             .select("feed_id", "city", "amount", "event_time"))
 
 
@@ -124,9 +121,11 @@ def late_split_stream(feed: DataFrame, output: str, late_output: str, checkpoint
         .alias("is_late"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
         (batch.filter(F.col("is_late"))
          .write.mode("overwrite").parquet(batch_folder(late_output, batch_id)))
+        batch.unpersist()
 
     return write_batches(marked, checkpoint, handle)
 
@@ -164,7 +163,6 @@ def feed_dedup_stream(feed: DataFrame, output: str, checkpoint: str):
 
 
 def _run_paths(spark: SparkSession, job: str) -> dict[str, str]:
-    from tablewright.session import run_folder
     root = run_folder(spark, job)
     return {name: f"{root}/{name}" for name in
             ("output", "quarantine", "late", "checkpoint")}

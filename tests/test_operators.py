@@ -223,3 +223,19 @@ def test_fits_broadcast_is_a_bounded_check(spark):
     assert not joins.fits_broadcast(df, 999)
     w = Window.orderBy("id")
     assert df.select(F.row_number().over(w)).count() == 1000
+
+
+def test_large_cluster_conf_bounds_shuffle_partitions():
+    from tablewright.session import large_cluster_conf
+    big = large_cluster_conf(100 * 1024 ** 4, executor_cores=8, executors=1000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    small = large_cluster_conf(10 * 1024 ** 3, executor_cores=8, executors=4)
+    assert small["spark.sql.shuffle.partitions"] == "96"
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 ** 2
+
+
+def test_keep_where_drops_rows_once(spark):
+    from tablewright.operators import columns
+    df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, ok boolean")
+    kept = columns.keep_where(df, F.col("ok"))
+    assert kept.columns == ["id", "ok"] and [r.id for r in kept.collect()] == [1]
