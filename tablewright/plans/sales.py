@@ -28,10 +28,9 @@ def best_sale_first() -> list:
 def region_totals(sales: DataFrame, dim: DataFrame) -> DataFrame:
     """Sum of sale amounts per customer region (NULL region: unknown or NULL customer,
     or NULL region in the lookup); regions without sales are absent."""
-    per_customer = sales.groupBy("customer_id").agg(F.sum("amount").alias("amount"))
-    return (per_customer.join(dim, "customer_id", "left")
-            .groupBy("region")
-            .agg(F.sum("amount").alias("total_sales")))
+    per_customer = aggregates.grouped_sum(sales, "customer_id", "amount", "amount")
+    return aggregates.grouped_sum(per_customer.join(dim, "customer_id", "left"), "region",
+                                  "amount", "total_sales")
 
 
 SALES_BY_REGION_SQL = """

@@ -239,3 +239,29 @@ def test_keep_where_drops_rows_once(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, ok boolean")
     kept = columns.keep_where(df, F.col("ok"))
     assert kept.columns == ["id", "ok"] and [r.id for r in kept.collect()] == [1]
+
+
+def test_projection_helpers(spark):
+    from tablewright.operators import columns, ordering
+    df = spark.createDataFrame([(1, "a", None), (2, None, 2.5), (3, "c", float("nan"))],
+                               "id int, name string, v double")
+    assert columns.project(df, "id", label="name").columns == ["id", "label"]
+    assert columns.derive(df, twice=F.col("id") * 2).columns == ["id", "name", "v", "twice"]
+    filled = {r.id: r.v for r in columns.fill_nulls(df, {"v": 0.0}).collect()}
+    assert filled == {1: 0.0, 2: 2.5, 3: 0.0}
+    assert [r.id for r in columns.drop_null_rows(df, ["name"]).collect()] == [1, 3]
+    assert [r.id for r in ordering.sort_desc(df, "v", [F.col("id")]).collect()] == [3, 2, 1]
+    assert [r.id for r in ordering.first_rows(df, [F.col("id").desc()], 2).collect()] == [3, 2]
+
+
+def test_casts_strict_and_lenient(spark):
+    df = spark.createDataFrame([("1.5",), ("n/a",)], "a string")
+    assert [r.a for r in scalars.cast_columns(df, {"a": "double"}, strict=False).collect()] == [1.5, None]
+    with pytest.raises(Exception):
+        scalars.cast_columns(df, {"a": "double"}).collect()
+
+
+def test_grouped_sum_exact_decimal(spark):
+    df = spark.createDataFrame([("x", 0.1)] * 10 + [("y", None)], "k string, v double")
+    got = {r.k: r.total for r in aggregates.grouped_sum(df, "k", "v", "total", scale=2).collect()}
+    assert got == {"x": 1.0, "y": None}
