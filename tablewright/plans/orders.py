@@ -35,7 +35,7 @@ def orders_of_country(orders: DataFrame, country: str) -> DataFrame:
     """
     picked = columns.project(columns.filter_equals(orders, "country", country),
                              "order_id", "customer_id", amount_inr="amount")
-    return ordering.sort_desc(picked, "amount_inr")
+    return ordering.sort_desc(picked, "amount_inr", tie_break=[F.col("order_id").asc()])
 
 
 def country_orders(spark: SparkSession, base_dir: str, country: str = "IN") -> DataFrame:

@@ -265,3 +265,22 @@ def test_grouped_sum_exact_decimal(spark):
     df = spark.createDataFrame([("x", 0.1)] * 10 + [("y", None)], "k string, v double")
     got = {r.k: r.total for r in aggregates.grouped_sum(df, "k", "v", "total", scale=2).collect()}
     assert got == {"x": 1.0, "y": None}
+
+
+def test_sort_spreads_copies_over_ranges(spark):
+    from tablewright.operators import ordering
+    # Made-up rows for the test: a third of them are copies of one row.
+    rows = [(7, 100.0)] * 3000 + [(i, float(i % 500)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, amount double").repartition(4)
+    out = ordering.sort_desc(df, "amount", [F.col("id")])
+    got = [(r.id, r.amount) for r in out.collect()]
+    assert got == sorted(rows, key=lambda r: (-r[1], r[0]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r.rows for r in
+                 ordering.sort_desc(df, "amount", [F.col("id")])
+                 .groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("rows"))
+                 .collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 3000
