@@ -83,7 +83,7 @@ def normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize(tables.json_feed(spark, base_dir))
 
 
-# Reference SQL shared by the event jobs: the feed parsed the way ``parse_feed`` does.
+# Expected-result SQL shared by the event jobs: the feed parsed the way ``parse_feed`` does.
 PARSED_FEED_SQL = """
 WITH d AS (
   SELECT feed_id, received_at, raw_json,

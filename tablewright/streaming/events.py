@@ -210,7 +210,7 @@ def stream_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(_FIRST_SCHEMA).parquet(p["output"]).select(*_FIRST_SCHEMA.names)
 
 
-# Reference SQL: what each stream holds once the whole feed has streamed.
+# Expected-result SQL: what each stream holds once the whole feed has streamed.
 STREAM_NORMALIZE_EVENTS_SQL = batch_events.NORMALIZE_EVENTS_SQL
 
 STREAM_FEED_DEDUP_SQL = batch_events.DEDUP_FEED_DOCUMENTS_SQL

@@ -71,7 +71,7 @@ def stream_region_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_region_totals(spark, f"{root}/output")
 
 
-# Reference SQL: what each stream holds once the whole sales feed has streamed.
+# Expected-result SQL: what each stream holds once the whole sales feed has streamed.
 STREAM_SALES_INGEST_SQL = "SELECT sale_id, customer_id, sale_date, amount FROM daily_sales"
 
 STREAM_REGION_TOTALS_SQL = """

@@ -1,4 +1,4 @@
-"""Each job with an exact answer against its reference SQL, run by DuckDB on the same
+"""Each job with an exact answer against its expected-result SQL, run by DuckDB on the same
 tables, at sf0.01 and on the table copies with NULLs, repeats and dirty keys."""
 
 import pytest
