@@ -90,13 +90,12 @@ def dedup_sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 def number_sales_per_day(sales: DataFrame) -> DataFrame:
     """Number each customer's sales of one date from 1, largest amount first.
 
-    Computed per (customer, date, amount) and offset by the rows of larger amounts, so
-    even one hot customer-day is spread over tasks.
+    Numbered over balanced ranges of the sorted sales, so neither a hot customer-day nor
+    a mass of re-delivered copies lands in one task.
     """
-    return windows.number_rows_split(
-        sales, ["customer_id", "sale_date"], split="amount",
-        then_by=[F.col("sale_id").asc()], name="row_number",
-        descending=True, nulls_last=True).select(*SALE_COLUMNS, "row_number")
+    return windows.number_rows_balanced(
+        sales, ["customer_id", "sale_date"], best_sale_first(), "row_number"
+    ).select(*SALE_COLUMNS, "row_number")
 
 
 NUMBER_DAILY_SALES_SQL = """
@@ -116,13 +115,12 @@ def sale_changes_from(sales: DataFrame) -> DataFrame:
     """Each sale with the customer's previous sale amount and the change from it.
 
     "Previous" follows the customer's sales by date (NULL dates first) then sale id, so it
-    may be a sale of the same day. The window runs per (customer, date), which spreads a
-    hot customer over tasks; the first sale of each day takes the last amount of the
-    customer's previous day from a per-day summary.
+    may be a sale of the same day. Computed over balanced ranges of the sorted sales, so a
+    hot customer is spread over tasks.
     """
-    prev = windows.previous_value_split(sales, "customer_id", split="sale_date",
-                                        then_by=["sale_id"], value="amount",
-                                        name="previous_amount")
+    prev = windows.previous_value_balanced(
+        sales, "customer_id", [F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc()],
+        "amount", "previous_amount")
     return (windows.change_from_previous(prev, "amount", "previous_amount",
                                          "day_over_day_change")
             .select(*SALE_COLUMNS, "previous_amount", "day_over_day_change"))

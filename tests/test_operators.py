@@ -104,21 +104,41 @@ def test_salted_join_rejects_outer(spark):
         joins.salted_join(df, df, "k", how="full")
 
 
-def test_split_previous_value_equals_plain_window(spark):
+# Made-up shapes for the test: one key for everything, nothing but copies, two rows,
+# NULL keys and values, and a hot key with a mass of copies.
+SHAPES = {
+    "one_key": [(i, "X", "d", i % 3) for i in range(2000)],
+    "all_copies": [(1, "X", "d", 5)] * 2000,
+    "tiny": [(1, None, None, None), (2, None, None, 3)],
+    "nulls": [(i, None if i % 3 else "a", None if i % 5 else "d", None if i % 7 == 0 else i % 4)
+              for i in range(1500)],
+}
+
+
+@pytest.mark.parametrize("shape", sorted(SHAPES))
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_balanced_windows_equal_plain_windows(spark, shape, ranges):
+    df = spark.createDataFrame(SHAPES[shape], SALE_SCHEMA)
+    by_date = [F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc()]
+    got = windows.previous_value_balanced(df, "customer_id", by_date, "amount", "p", ranges)
+    want = windows.previous_value(df, "customer_id", by_date, "amount", "p")
+    assert bag(got.collect()) == bag(want.select(*got.columns).collect())
+    by_amount = [F.col("amount").desc_nulls_last(), F.col("sale_id").asc()]
+    got = windows.number_rows_balanced(df, ["customer_id", "sale_date"], by_amount, "rn", ranges)
+    want = windows.number_rows(df, ["customer_id", "sale_date"], by_amount, "rn")
+    assert bag(got.collect()) == bag(want.select(*got.columns).collect())
+
+
+def test_balanced_windows_on_a_hot_key(spark):
     sales = _skewed_sales(spark)
-    split = windows.previous_value_split(sales, "customer_id", "sale_date", ["sale_id"], "amount", "prev")
-    plain = windows.previous_value(sales, "customer_id",
-                                   [F.col("sale_date").asc_nulls_first(), F.col("sale_id")], "amount", "prev")
-    assert bag(split.collect()) == bag(plain.select(*split.columns).collect())
-
-
-def test_split_row_numbers_equal_plain_window(spark):
-    sales = _skewed_sales(spark)
-    order = [F.col("amount").desc_nulls_last(), F.col("sale_id").asc()]
-    split = windows.number_rows_split(sales, ["customer_id", "sale_date"], "amount",
-                                      [F.col("sale_id").asc()], "rn", descending=True, nulls_last=True)
-    plain = windows.number_rows(sales, ["customer_id", "sale_date"], order, "rn")
-    assert bag(split.collect()) == bag(plain.select(*split.columns).collect())
+    by_date = [F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc()]
+    got = windows.previous_value_balanced(sales, "customer_id", by_date, "amount", "p")
+    want = windows.previous_value(sales, "customer_id", by_date, "amount", "p")
+    assert bag(got.collect()) == bag(want.select(*got.columns).collect())
+    by_amount = [F.col("amount").desc_nulls_last(), F.col("sale_id").asc()]
+    got = windows.number_rows_balanced(sales, ["customer_id", "sale_date"], by_amount, "rn")
+    want = windows.number_rows(sales, ["customer_id", "sale_date"], by_amount, "rn")
+    assert bag(got.collect()) == bag(want.select(*got.columns).collect())
 
 
 def test_dedup_keep_first_is_idempotent(spark):

@@ -77,12 +77,13 @@ def test_event_parsing_stays_in_the_jvm(spark, sf):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_split_windows_shuffle_the_rows_once(spark, sf):
+def test_balanced_windows_shuffle_the_rows_once(spark, sf):
     plan = _final_plan(sales.sale_changes(spark, sf))
-    by_group = [line for line in plan.splitlines() if "Exchange hashpartitioning(_tw_group" in line]
-    by_customer = [line for line in plan.splitlines()
-                   if "Exchange hashpartitioning(customer_id" in line]
-    assert len(by_group) == 2 and not by_customer
+    ranges = [line for line in plan.splitlines()
+              if "Exchange rangepartitioning(customer_id" in line and "ReusedExchange" not in line]
+    assert len(ranges) == 1
+    assert "ReusedExchange" in plan
+    assert "Exchange hashpartitioning(customer_id" not in plan
     assert F is not None
 
 
