@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 # Default row bound for a lookup that may be broadcast. A two-column lookup of short
 # strings at this size takes well under the default 8 GiB broadcast limit.
 BROADCAST_MAX_ROWS = 2_000_000
+# A lookup read in more splits than this is too large to broadcast; it is not counted.
+BROADCAST_MAX_PARTITIONS = 64
 
 _SALT = "_tw_salt"
 
@@ -51,17 +53,23 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return left.join(right.select(*keys).distinct(), keys, "left_anti")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_partitions: int = BROADCAST_MAX_PARTITIONS) -> bool:
+    """True when ``df`` is proven to hold at most ``max_rows`` rows.
 
-    Each task stops reading after ``max_rows + 1`` rows, so the check costs a bounded scan
-    whatever the size of ``df``.
+    A table planned in more than ``max_partitions`` splits is rejected from its plan alone,
+    without running anything. Otherwise each task stops reading after ``max_rows + 1``
+    rows, so the count reads at most ``max_partitions * (max_rows + 1)`` rows however
+    large the table.
     """
+    if df.rdd.getNumPartitions() > max_partitions:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_join(large: DataFrame, small: DataFrame, on: str | Sequence[str],
-                   how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+                   max_partitions: int = BROADCAST_MAX_PARTITIONS) -> DataFrame:
     """Join ``large`` to ``small`` without shuffling ``large`` when ``small`` is proven small.
 
     Only the right side of inner, left and anti joins can be broadcast. When ``small``
@@ -70,7 +78,7 @@ def broadcast_join(large: DataFrame, small: DataFrame, on: str | Sequence[str],
     """
     if how not in ("inner", "left", "left_anti", "left_semi"):
         raise ValueError(f"broadcast of the right side does not support a {how!r} join")
-    if fits_broadcast(small, max_rows):
+    if fits_broadcast(small, max_rows, max_partitions):
         small = F.broadcast(small)
     return large.join(small, on, how)
 

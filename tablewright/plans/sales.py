@@ -3,7 +3,8 @@
 Shape of the data these jobs are planned for: ``daily_sales`` is the large fact table and
 one customer may hold a large share of it (a tenth here; plan for a third).
 ``customer_dim`` is unique on ``customer_id`` and grows with the business, so it is only
-broadcast behind a size check. Totals per region are computed per customer first: that
+broadcast behind a size check: the planner's own, from the files' statistics and, at
+run time, from the measured shuffle size. Totals per region are computed per customer first: that
 aggregate is combined inside each task before any shuffle, so the hot customer leaves every
 task as a single row, and the join to the lookup then sees one row per customer instead of
 one per sale.
@@ -19,9 +20,9 @@ from tablewright.sources import tables
 
 SALE_COLUMNS = ["sale_id", "customer_id", "sale_date", "amount"]
 
-# Daily order for choosing one sale per customer and date: highest amount first, NULL
-# amounts after every other, ties to the smallest sale id.
 def best_sale_first() -> list:
+    """Order for choosing one sale per customer and date: highest amount first, NULL
+    amounts after every other, ties to the smallest sale id."""
     return [F.col("amount").desc_nulls_last(), F.col("sale_id").asc()]
 
 

@@ -238,9 +238,10 @@ def test_modulo_bucket(spark):
 
 
 def test_fits_broadcast_is_a_bounded_check(spark):
-    df = spark.range(0, 1000)
+    df = spark.range(0, 1000, numPartitions=4)
     assert joins.fits_broadcast(df, 1000)
     assert not joins.fits_broadcast(df, 999)
+    assert not joins.fits_broadcast(df, 1000, max_partitions=3)
     w = Window.orderBy("id")
     assert df.select(F.row_number().over(w)).count() == 1000
 
