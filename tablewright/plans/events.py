@@ -10,13 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions import json, nested, scalars
 from tablewright.operators import columns, partitions, windows
-from tablewright.sources import schemas, tables, writers
+from tablewright.session import run_folder
+from tablewright.sources import readers, schemas, tables, writers
 
 NORMALIZED_COLUMNS = ["feed_id", "customer_id", "city", "age", "amount", "tags"]
 
+NORMALIZED_SCHEMA = T.StructType([
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+])
+
 _DOC = "_tw_doc"
 _WELL_FORMED = "_tw_well_formed"
 
@@ -73,14 +84,26 @@ def quarantined(feed: DataFrame) -> DataFrame:
 
 def normalize_to_folders(feed: DataFrame, output_path: str, quarantine_path: str,
                          mode: str = "overwrite") -> None:
-    """Write normalised events and quarantined documents as Parquet folders."""
-    writers.write_parquet(normalize(feed), output_path, mode)
-    writers.write_parquet(quarantined(feed), quarantine_path, mode)
+    """Write normalised events and quarantined documents (``feed_id``, ``raw_json``) as
+    Parquet folders. The parsed feed is kept in executor memory between the two writes,
+    so each document is parsed once; lost blocks are recomputed from the feed."""
+    parsed = parse_feed(feed).persist()
+    try:
+        writers.write_parquet(normalize_parsed(parsed).select(*NORMALIZED_COLUMNS),
+                              output_path, mode)
+        writers.write_parquet(columns.keep_where(parsed, ~F.col("amount_ok"))
+                              .select("feed_id", "raw_json"), quarantine_path, mode)
+    finally:
+        parsed.unpersist()
 
 
 def normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw JSON customer events as customer, city, age, numeric amount and tags."""
-    return normalize(tables.json_feed(spark, base_dir))
+    """Normalise the raw JSON customer events into a Parquet table, documents with a
+    non-numeric amount going to a quarantine beside it, and return the table."""
+    root = run_folder(spark, "normalize-events")
+    normalize_to_folders(tables.json_feed(spark, base_dir), f"{root}/events",
+                         f"{root}/quarantine")
+    return readers.read_parquet(spark, f"{root}/events", NORMALIZED_SCHEMA)
 
 
 # Expected-result SQL shared by the event jobs: the feed parsed the way ``parse_feed`` does.

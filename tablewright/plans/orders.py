@@ -8,12 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions import scalars
 from tablewright.operators import columns, joins, ordering
-from tablewright.sources import lookup, tables, writers
+from tablewright.session import run_folder
+from tablewright.sources import lookup, readers, schemas, tables, writers
 
 ORDER_COLUMNS = ["order_id", "customer_id", "country", "amount", "order_date"]
+VALIDATED_ORDERS = T.StructType(schemas.WEB_ORDERS.fields
+                                + [T.StructField("reject_reason", T.StringType())])
 
 
 def _money_total(column: str) -> Column:
@@ -132,11 +136,6 @@ FROM web_orders
 """
 
 
-def order_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every web order with the first validation rule it breaks, NULL when clean."""
-    return validate_orders(tables.web_orders(spark, base_dir))
-
-
 def load_validated_orders(orders: DataFrame, clean_path: str, quarantine_path: str,
                           mode: str = "overwrite") -> None:
     """Write clean orders to ``clean_path`` and rejected ones, with their reason, to
@@ -148,6 +147,19 @@ def load_validated_orders(orders: DataFrame, clean_path: str, quarantine_path: s
                           quarantine_path, mode)
 
 
+def order_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check the web orders before loading: clean ones go to a clean orders table, the
+    others to a quarantine with the first rule they break. Returns both, read back, as
+    every order with its ``reject_reason`` (NULL when clean)."""
+    root = run_folder(spark, "order-validation")
+    load_validated_orders(tables.web_orders(spark, base_dir), f"{root}/clean",
+                          f"{root}/quarantine")
+    clean = (readers.read_parquet(spark, f"{root}/clean", schemas.WEB_ORDERS)
+             .withColumn("reject_reason", F.lit(None).cast("string")))
+    rejected = readers.read_parquet(spark, f"{root}/quarantine", VALIDATED_ORDERS)
+    return clean.unionByName(rejected)
+
+
 COUNTRY_BAND_SUMMARY_SQL = """
 SELECT country, CASE WHEN amount < 100 THEN 'small' WHEN amount < 300 THEN 'medium'
                      ELSE 'large' END AS order_size,

@@ -21,14 +21,7 @@ FEED_FILE = "json_feed.parquet"
 
 WINDOW_COLUMNS = ["city", "window_start", "window_end", "events", "total_amount"]
 
-NORMALIZED_SCHEMA = T.StructType([
-    T.StructField("feed_id", T.LongType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("age", T.IntegerType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("tags", T.ArrayType(T.StringType())),
-])
+NORMALIZED_SCHEMA = batch_events.NORMALIZED_SCHEMA
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = FEED_FILE,

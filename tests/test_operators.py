@@ -305,3 +305,28 @@ def test_sort_spreads_copies_over_ranges(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(sizes) < 3000
+
+
+def test_normalize_writes_events_and_quarantine(spark, scratch, odd):
+    from tablewright.sources import tables
+    feed = tables.json_feed(spark, odd)
+    events.normalize_to_folders(feed, f"{scratch}/events", f"{scratch}/quarantine")
+    written = spark.read.parquet(f"{scratch}/events")
+    assert bag(written.collect()) == bag(events.normalize(feed).collect())
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantine.columns == ["feed_id", "raw_json"]
+    assert bag(quarantine.collect()) == bag(events.quarantined(feed).collect())
+    assert written.count() + quarantine.count() == feed.count()
+
+
+def test_validated_orders_split_into_clean_and_quarantine(spark, scratch, odd):
+    from tablewright.plans import orders
+    from tablewright.sources import tables
+    web = tables.web_orders(spark, odd)
+    orders.load_validated_orders(web, f"{scratch}/clean", f"{scratch}/rejected")
+    clean = spark.read.parquet(f"{scratch}/clean")
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert clean.columns == orders.ORDER_COLUMNS
+    assert rejected.filter("reject_reason IS NULL").count() == 0
+    assert clean.count() + rejected.count() == web.count()
+    assert clean.filter("customer_id IS NULL OR amount IS NULL").count() == 0
