@@ -43,11 +43,12 @@ def key_skew_profile(df: DataFrame, keys: str | Sequence[str], factor: float = 5
     A key is hot when it holds more than ``factor`` times the median rows per key and at
     least ``min_share`` of all rows; the median alone would flag keys with a handful of
     rows in a table of mostly single-row keys. The table total and the median are scalar
-    subqueries, evaluated once and attached as constants. The exact median only keeps one
+    subqueries over the per-key counts, whose shuffle Spark reuses, so the table is read
+    once; they are evaluated once and attached as constants. The exact median only keeps one
     counter per distinct rows-per-key value, which stays small however many keys there are.
     """
     counts = df.groupBy(keys).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("rows")).scalar()
     median = counts.agg(F.median("rows")).scalar()
     share = F.col("rows") / total
     return counts.select(
