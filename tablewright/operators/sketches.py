@@ -16,16 +16,17 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, slack: float = 0.01
 
     Pass one runs Spark's frequent-items sketch at support ``min_share - slack``: every key
     at or above ``min_share`` is among its candidates, and memory per task is bounded by
-    the number of counters, not the number of keys. Pass two counts only the candidates
-    (at most ``1 / (min_share - slack)`` of them, pushed into the scan as an IN filter), so
-    the reported counts are exact and exactly the keys at or above the share come back.
+    the number of counters, not the number of keys. Pass two counts the candidates - at
+    most ``1 / (min_share - slack)`` of them - and puts every other row in one bucket, so
+    the same aggregate yields the table total; the reported counts are exact and exactly
+    the keys at or above the share come back.
     """
     support = max(min_share - slack, 1e-4)
     candidates = frequent_keys(df, key, support)
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = (df.filter(F.col(key).isin(candidates))
-              .groupBy(key).agg(F.count(F.lit(1)).alias(name)))
-    return counts.filter(F.col(name) >= F.lit(min_share) * total)
+    bucket = F.when(F.col(key).isin(candidates), F.col(key))
+    counts = df.groupBy(bucket.alias(key)).agg(F.count(F.lit(1)).alias(name))
+    total = counts.agg(F.sum(name)).scalar()
+    return counts.filter(F.col(key).isNotNull() & (F.col(name) >= F.lit(min_share) * total))
 
 
 def quantiles(df: DataFrame, column: str, probabilities: Sequence[float],

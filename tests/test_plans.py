@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, join strategies and pre-shuffle reductions."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tablewright.operators import joins
@@ -68,7 +70,7 @@ def test_adaptive_skew_join_splits_the_hot_partition(spark, sf):
 def test_quantiles_and_hot_keys_use_bounded_aggregates(spark, sf):
     assert "percentile_approx" in _plan(estimates.approx_order_amount_quantiles(spark, sf))
     plan = _plan(estimates.approx_hot_customers(spark, sf))
-    assert "In(customer_id" in plan or "customer_id IN" in plan
+    assert re.search(r"customer_id#\d+ IN \(", plan)
 
 
 def test_event_parsing_stays_in_the_jvm(spark, sf):
