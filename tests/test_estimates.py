@@ -54,3 +54,14 @@ def test_partition_profiles_of_the_sales(spark, sf):
     assert all(abs(r.rows - total / 8) <= 0.1 * total / 8 for r in spread)
     merged = skew.coalesce_sales(spark, sf).collect()
     assert 1 <= len(merged) <= 2 and sum(r.rows for r in merged) == total
+
+
+def test_watermarked_windows_are_final_and_bounded(spark, odd):
+    from tablewright.streaming import events as stream_events
+    closed = [tuple(r) for r in stream_events.stream_watermarked_city_windows(spark, odd).collect()]
+    every = {(r.city, r.window_start): r.events
+             for r in stream_events.stream_event_city_windows(spark, odd).collect()}
+    keys = [(c, start) for c, start, *_ in closed]
+    assert len(keys) == len(set(keys))
+    assert closed and all(every[(c, start)] >= n for c, start, _, n, _ in closed)
+    assert all((end - start).total_seconds() == 3600 for _, start, end, _, _ in closed)
