@@ -15,22 +15,39 @@ from pyspark.sql import types as T
 # A decimal number written as text: optional sign, digits, optional fraction and exponent.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Field that ``parse_json`` fills with the raw text of a document it could not fully read.
+UNREAD = "_unread"
+
+# Parse standard JSON only: no single-quoted names or strings, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_json(column: str | Column, schema: T.StructType) -> Column:
-    """The document in ``column`` as a struct of ``schema``; NULL for a NULL document."""
+    """The document in ``column`` as a struct of ``schema`` plus ``_unread``; NULL for a
+    NULL or empty document.
+
+    ``_unread`` holds the text when any part of the document could not be read - broken
+    JSON, or a field of the wrong type (which alone becomes NULL) - and is NULL otherwise.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    return F.from_json(col, schema)
+    shape = T.StructType(list(schema.fields) + [T.StructField(UNREAD, T.StringType())])
+    return F.from_json(col, shape, {**STRICT_JSON, "columnNameOfCorruptRecord": UNREAD})
 
 
-def is_json_object(column: str | Column) -> Column:
+def is_json_object(column: str | Column, parsed: Column | None = None) -> Column:
     """True when the text is one complete, well-formed JSON object; NULL for NULL text.
 
     ``json_object_keys`` is NULL for invalid JSON and for JSON that is not an object; a
-    document cut off after its last complete value still lacks its closing brace.
+    document cut off after its last complete value still lacks its closing brace. Given
+    the document already ``parsed`` by ``parse_json``, the text is parsed again only
+    when that parse could not read all of it.
     """
     col = F.col(column) if isinstance(column, str) else column
+    keys_ok = F.json_object_keys(col).isNotNull()
+    if parsed is not None:
+        keys_ok = parsed[UNREAD].isNull() | keys_ok
     return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.json_object_keys(col).isNotNull() & col.rlike(r"\}\s*$"))
+        keys_ok & col.rlike(r"\}\s*$"))
 
 
 def is_decimal_text(column: str | Column) -> Column:

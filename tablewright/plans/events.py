@@ -44,7 +44,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     doc = json.parse_json("raw_json", schemas.EVENT_DOCUMENT)
     if not feed.isStreaming:
         feed = partitions.spread_small_input(feed)
-    parsed = feed.withColumns({_DOC: doc, _WELL_FORMED: json.is_json_object("raw_json")})
+    parsed = feed.withColumn(_DOC, doc).withColumn(
+        _WELL_FORMED, json.is_json_object("raw_json", F.col(_DOC)))
 
     def field(path: str) -> Column:
         return F.when(F.col(_WELL_FORMED), F.col(f"{_DOC}.{path}"))

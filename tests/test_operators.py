@@ -54,6 +54,12 @@ def test_json_checks(spark):
     df = spark.createDataFrame([(d,) for d in docs], "d string")
     got = [r.ok for r in df.select(json.is_json_object("d").alias("ok")).collect()]
     assert got == [True, True, False, False, False, False, False, None, False]
+    shape = schemas.EVENT_DOCUMENT
+    tricky = docs + ["{'customer_id':'x'}", '{"amount":NaN}', '{"profile":{"age":"3"}}']
+    df = spark.createDataFrame([(d,) for d in tricky], "d string")
+    both = df.select(json.is_json_object("d").alias("plain"),
+                     json.is_json_object("d", json.parse_json("d", shape)).alias("after_parse"))
+    assert all(r.plain == r.after_parse for r in both.collect())
     nums = ["1", "-2.50", "+3e5", "1.5E-2", "", "n/a", "1.", ".5", "1,5", " 1"]
     df = spark.createDataFrame([(n,) for n in nums], "n string")
     assert [r.ok for r in df.select(json.is_decimal_text("n").alias("ok")).collect()] == [
