@@ -148,3 +148,13 @@ def test_column_helpers_reject_unknown_names(order_df):
         columns.drop_columns(order_df, "nope")
     assert columns.filter_equals(order_df, "country", "IN").count() == 3
     assert windows.number_rows(order_df, "country", [F.col("amount").desc()], "rn").filter("rn = 1").count() == 3
+
+
+def test_command_line_runner_writes_a_job(spark, sf, scratch):
+    from tablewright.__main__ import main, resolve
+    assert resolve("plans.sales.sales_by_region") is sales.sales_by_region
+    main(["plans.sales.sales_by_region", sf, "--output", f"{scratch}/out"])
+    written = {r.region: r.total_sales for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert written == {r.region: r.total_sales for r in sales.sales_by_region(spark, sf).collect()}
+    with pytest.raises(SystemExit):
+        resolve("sales_by_region")
