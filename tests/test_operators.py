@@ -228,12 +228,10 @@ def test_self_overwrite_refused_without_loss(spark, scratch):
 
 
 def test_json_reader_needs_multiline_for_arrays(spark, scratch):
-    path = f"{scratch}/j"
     with open(f"{scratch}/arr.json", "w") as fh:
         fh.write('[\n {"id": 1,\n  "name": "a"},\n {"id": 2, "salary": null}\n]\n')
     back = readers.read_json(spark, f"{scratch}/arr.json", schemas.EMPLOYEES, multiline=True)
     assert sorted(map(tuple, back.collect())) == [(1, "a", None, None), (2, None, None, None)]
-    del path
 
 
 def test_modulo_bucket(spark):

@@ -2,7 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
 
 from tablewright.operators import joins
 from tablewright.plans import estimates, events, orders, sales, skew
@@ -86,7 +85,6 @@ def test_balanced_windows_shuffle_the_rows_once(spark, sf):
     assert len(ranges) == 1
     assert "ReusedExchange" in plan
     assert "Exchange hashpartitioning(customer_id" not in plan
-    assert F is not None
 
 
 def test_top_customers_rank_before_the_region_shuffle(spark, sf):

@@ -1,10 +1,10 @@
 """Stream jobs stopped and restarted between input files end with exactly the batch answer."""
 
 import datetime as dt
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tablewright.plans import events as batch_events
 from tablewright.plans import sales as batch_sales
@@ -51,6 +51,13 @@ def _write_feed(folder, name, rows):
     pq.write_table(table, f"{folder}/{name}.parquet")
 
 
+def _source(scratch):
+    """A new landing folder for stream input files."""
+    folder = f"{scratch}/src"
+    os.makedirs(folder)
+    return folder
+
+
 def _feed(spark, folder):
     return stream_events.feed_stream(spark, folder, file_glob="*.parquet")
 
@@ -60,9 +67,7 @@ def _all_rows(spark):
 
 
 def test_normalize_and_dedup_resume_after_restart(spark, scratch):
-    src = f"{scratch}/src"
-    import os
-    os.makedirs(src)
+    src = _source(scratch)
     out, quarantine, ck = f"{scratch}/out", f"{scratch}/q", f"{scratch}/ck"
     dedup_out, dedup_ck = f"{scratch}/dedup", f"{scratch}/dck"
     _write_feed(src, "part-1", FIRST)
@@ -83,9 +88,7 @@ def test_normalize_and_dedup_resume_after_restart(spark, scratch):
 
 
 def test_city_windows_count_late_events_in_their_hour(spark, scratch):
-    import os
-    src = f"{scratch}/src"
-    os.makedirs(src)
+    src = _source(scratch)
     log, ck = f"{scratch}/log", f"{scratch}/ck"
     _write_feed(src, "part-1", FIRST)
     feeds.run_to_end(stream_events.city_windows_stream(_feed(spark, src), log, ck))
@@ -98,9 +101,7 @@ def test_city_windows_count_late_events_in_their_hour(spark, scratch):
 
 
 def test_watermark_closes_windows_and_drops_later_events(spark, scratch):
-    import os
-    src = f"{scratch}/src"
-    os.makedirs(src)
+    src = _source(scratch)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     _write_feed(src, "part-1", FIRST)
     feeds.run_to_end(stream_events.watermarked_city_windows_stream(_feed(spark, src), out, ck))
@@ -113,9 +114,7 @@ def test_watermark_closes_windows_and_drops_later_events(spark, scratch):
 
 
 def test_late_split_routes_late_rows(spark, scratch):
-    import os
-    src = f"{scratch}/src"
-    os.makedirs(src)
+    src = _source(scratch)
     out, late, ck = f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck"
     _write_feed(src, "part-1", FIRST)
     feeds.run_to_end(stream_events.late_split_stream(_feed(spark, src), out, late, ck))
@@ -128,9 +127,7 @@ def test_late_split_routes_late_rows(spark, scratch):
 
 
 def test_sales_ingest_and_region_totals_resume(spark, scratch):
-    import os
-    src = f"{scratch}/src"
-    os.makedirs(src)
+    src = _source(scratch)
     # Made-up sales for the test, with a re-delivered row and NULLs.
     first = [(1, "c1", "2024-01-01", 100), (2, "c1", "2024-01-02", 150), (2, "c1", "2024-01-02", 150)]
     second = [(3, "c2", None, None), (4, None, "2024-01-03", 5), (5, "c9", "2024-01-03", 7)]
@@ -159,4 +156,3 @@ def test_sales_ingest_and_region_totals_resume(spark, scratch):
     assert bag(table.collect()) == bag(whole.collect())
     totals = stream_sales.read_region_totals(spark, f"{scratch}/totals")
     assert bag(totals.collect()) == bag(batch_sales.region_totals(whole, dim).collect())
-    assert F is not None
