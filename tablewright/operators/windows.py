@@ -26,12 +26,24 @@ _RANGE = "_tw_range"    # index of the range a row was sorted into
 _HEAD = "_tw_head"      # row belongs to the first group of its range
 _LOCAL_RN = "_tw_local_rn"
 _LOCAL_PREV = "_tw_local_prev"
+_KEY_HASH = "_tw_key_hash"
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _key_hash(keys: list[str]) -> Column:
+    """A 64-bit hash of the group key, used as the first sort key of a group.
+
+    Spark's sort first compares an 8-byte prefix of the leading sort key. Customer ids
+    or JSON documents share their first bytes, so that prefix would never decide and
+    every comparison would read whole strings; a hash decides almost every comparison
+    and, being equal within a group, keeps each group together.
+    """
+    return F.xxhash64(*[F.col(k) for k in keys])
+
+
 def previous_value(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[Column | str],
                    value: str, name: str) -> DataFrame:
     """``name`` = ``value`` of the preceding row within the group; NULL on the first row."""
@@ -58,11 +70,14 @@ def dedup_keep_first(df: DataFrame, keys: str | Sequence[str],
     Filtering on ``row_number() == 1`` lets Spark cut every group to one row inside each
     task before the shuffle (a partial per-group limit), so a hot group costs no more
     shuffle than any other. End ``order_by`` with a unique column for a repeatable choice.
+    The window is keyed by a hash of the group key first (see ``_key_hash``).
     """
-    w = Window.partitionBy(*_keys(keys)).orderBy(*order_by)
-    return (df.withColumn(_RN, F.row_number().over(w))
+    keys = _keys(keys)
+    w = Window.partitionBy(_KEY_HASH, *keys).orderBy(*order_by)
+    return (df.withColumn(_KEY_HASH, _key_hash(keys))
+            .withColumn(_RN, F.row_number().over(w))
             .filter(F.col(_RN) == 1)
-            .drop(_RN))
+            .drop(_RN, _KEY_HASH))
 
 
 def _range_pass(key_names: list[str], value_name: str | None, summary: bool):
@@ -142,8 +157,9 @@ def _sequence_balanced(df: DataFrame, keys: list[str], order: Sequence[Column],
                        number_name: str | None, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order) + [F.col(_ROW).asc()]
-    ranged = (df.withColumn(_ROW, F.monotonically_increasing_id())
+    sort = ([F.col(_KEY_HASH).asc()] + [F.col(k).asc_nulls_first() for k in keys]
+            + list(order) + [F.col(_ROW).asc()])
+    ranged = (df.withColumns({_ROW: F.monotonically_increasing_id(), _KEY_HASH: _key_hash(keys)})
               .repartitionByRange(n, *sort).sortWithinPartitions(*sort))
     types = {f.name: f.dataType for f in ranged.schema.fields}
     value_type = types[value] if value else T.LongType()

@@ -81,7 +81,7 @@ def test_event_parsing_stays_in_the_jvm(spark, sf):
 def test_balanced_windows_shuffle_the_rows_once(spark, sf):
     plan = _final_plan(sales.sale_changes(spark, sf))
     ranges = [line for line in plan.splitlines()
-              if "Exchange rangepartitioning(customer_id" in line and "ReusedExchange" not in line]
+              if "Exchange rangepartitioning(_tw_key_hash" in line and "ReusedExchange" not in line]
     assert len(ranges) == 1
     assert "ReusedExchange" in plan
     assert "Exchange hashpartitioning(customer_id" not in plan
