@@ -196,15 +196,20 @@ def customers_with_sales_from(dim: DataFrame, sales: DataFrame) -> DataFrame:
     Written as an inner join plus the customers without sales, rather than as a left
     join from the lookup: in a left join the hot customer's sales sit on the side that
     adaptive execution may not split, while an inner join can be split or broadcast.
+    Both branches read the lookup's non-NULL keys the same way, so its shuffle is done
+    once and reused; lookup rows with a NULL key, which match nothing, are added back
+    from a filtered scan.
     """
-    matched = dim.join(sales, "customer_id", "inner")
-    unmatched = (joins.anti_join(dim, sales, "customer_id")
-                 .select("customer_id", "region",
-                         F.lit(None).cast("bigint").alias("sale_id"),
-                         F.lit(None).cast("string").alias("sale_date"),
-                         F.lit(None).cast("bigint").alias("amount")))
+    keyed = dim.filter(F.col("customer_id").isNotNull())
+    matched = keyed.join(sales, "customer_id", "inner")
+    unmatched = joins.anti_join(keyed, sales, "customer_id").unionByName(
+        dim.filter(F.col("customer_id").isNull()))
+    no_sale = [F.lit(None).cast("bigint").alias("sale_id"),
+               F.lit(None).cast("string").alias("sale_date"),
+               F.lit(None).cast("bigint").alias("amount")]
     cols = ["customer_id", "region", "sale_id", "sale_date", "amount"]
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+    return matched.select(*cols).unionByName(
+        unmatched.select("customer_id", "region", *no_sale))
 
 
 CUSTOMERS_WITH_SALES_SQL = """

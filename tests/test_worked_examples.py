@@ -158,3 +158,12 @@ def test_command_line_runner_writes_a_job(spark, sf, scratch):
     assert written == {r.region: r.total_sales for r in sales.sales_by_region(spark, sf).collect()}
     with pytest.raises(SystemExit):
         resolve("sales_by_region")
+
+
+def test_customers_with_sales_keeps_null_key_lookup_rows(spark, sales_df):
+    # Made-up lookup rows for the test, one with a NULL key.
+    dim = spark.createDataFrame(DIM + [(None, "South")], "customer_id string, region string")
+    got = sales.customers_with_sales_from(dim, sales_df)
+    want = dim.join(sales_df, "customer_id", "left").select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert got.count() == 8
