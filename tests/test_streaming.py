@@ -156,3 +156,22 @@ def test_sales_ingest_and_region_totals_resume(spark, scratch):
     assert bag(table.collect()) == bag(whole.collect())
     totals = stream_sales.read_region_totals(spark, f"{scratch}/totals")
     assert bag(totals.collect()) == bag(batch_sales.region_totals(whole, dim).collect())
+
+
+def test_one_file_per_batch_gives_the_batch_answer(spark, scratch):
+    src = _source(scratch)
+    everything = FIRST + SECOND
+    for i in range(0, len(everything), 3):
+        _write_feed(src, f"part-{i:02d}", everything[i:i + 3])
+    feed = stream_events.feed_stream(spark, src, file_glob="*.parquet", max_files_per_trigger=1)
+    feeds.run_to_end(stream_events.feed_dedup_stream(feed, f"{scratch}/dedup", f"{scratch}/ck1"))
+    feeds.run_to_end(stream_events.city_windows_stream(feed, f"{scratch}/log", f"{scratch}/ck2"))
+    whole = _all_rows(spark)
+    firsts = spark.read.parquet(f"{scratch}/dedup").select("feed_id", "received_at", "raw_json")
+    assert bag(firsts.collect()) == bag(batch_events.first_arrivals(whole).collect())
+    batches = {r.batch_id for r in spark.read.parquet(f"{scratch}/log").select("batch_id").collect()}
+    assert len(batches) >= 3
+    got = {(r.city, r.window_start.hour): (r.events, r.total_amount)
+           for r in stream_events.read_city_windows(spark, f"{scratch}/log").collect()}
+    assert got == {("Pune", 10): (2, 21.0), ("Delhi", 10): (2, 6.0), ("Pune", 11): (1, 7.0),
+                   ("Goa", 9): (1, 0.0), ("Delhi", 12): (1, 1.0)}
