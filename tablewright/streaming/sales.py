@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import windows
+from tablewright.operators import aggregates, windows
 from tablewright.session import run_folder
 from tablewright.sources import readers, schemas, tables
 from tablewright.streaming.feeds import batch_folder, read_stream, run_to_end, write_batches
@@ -30,28 +30,32 @@ def ingest_stream(sales: DataFrame, output: str, checkpoint: str):
             .start(output))
 
 
-def region_totals_stream(sales: DataFrame, dim: DataFrame, changelog: str, checkpoint: str):
-    """Start keeping running sales totals per customer region.
+def region_totals_stream(sales: DataFrame, changelog: str, checkpoint: str):
+    """Start keeping running sales totals, per customer, for the region totals.
 
-    Each sale gets its region from the static lookup; the running sums live in the
-    stream's checkpointed state, and each micro-batch writes the totals it changed to its
-    own folder of ``changelog``. ``read_region_totals`` keeps the latest per region.
+    The running sum of each customer lives in the stream's checkpointed state store and is
+    combined inside each task before the state shuffle, so a hot customer costs one row
+    per task and micro-batch. No lookup join runs in the stream: each micro-batch writes
+    the customers whose totals changed to its own folder of ``changelog``, and
+    ``read_region_totals`` joins the latest total of every customer to the lookup once.
     """
-    totals = (sales.join(dim, "customer_id", "left")
-              .groupBy("region").agg(F.sum("amount").alias("total_sales")))
+    per_customer = sales.groupBy("customer_id").agg(F.sum("amount").alias("amount"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(batch_folder(changelog, batch_id)))
 
-    return write_batches(totals, checkpoint, handle, output_mode="update")
+    return write_batches(per_customer, checkpoint, handle, output_mode="update")
 
 
-def read_region_totals(spark: SparkSession, changelog: str) -> DataFrame:
-    """The latest running total of every region in a ``region_totals_stream`` log."""
+def read_region_totals(spark: SparkSession, changelog: str, dim: DataFrame) -> DataFrame:
+    """Sales totals per customer region from a ``region_totals_stream`` log: the latest
+    running total of each customer, joined to the lookup and summed per region (NULL
+    region for unknown or NULL customers)."""
     log = spark.read.parquet(changelog)
-    return windows.dedup_keep_first(log, "region", [F.col("batch_id").desc()]).select(
-        "region", "total_sales")
+    latest = windows.dedup_keep_first(log, "customer_id", [F.col("batch_id").desc()])
+    return aggregates.grouped_sum(latest.join(dim, "customer_id", "left"), "region",
+                                  "amount", "total_sales")
 
 
 def stream_sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,10 +69,9 @@ def stream_sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_region_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running sales totals per region after the whole sales feed has streamed."""
     root = run_folder(spark, "stream-region-totals")
-    run_to_end(region_totals_stream(sales_stream(spark, base_dir),
-                                    tables.customer_dim(spark, base_dir),
-                                    f"{root}/output", f"{root}/checkpoint"))
-    return read_region_totals(spark, f"{root}/output")
+    run_to_end(region_totals_stream(sales_stream(spark, base_dir), f"{root}/output",
+                                    f"{root}/checkpoint"))
+    return read_region_totals(spark, f"{root}/output", tables.customer_dim(spark, base_dir))
 
 
 # Expected-result SQL: what each stream holds once the whole sales feed has streamed.

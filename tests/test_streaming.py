@@ -144,7 +144,7 @@ def test_sales_ingest_and_region_totals_resume(spark, scratch):
         feeds.run_to_end(stream_sales.ingest_stream(
             stream_sales.sales_stream(spark, src, "*.parquet"), f"{scratch}/table", f"{scratch}/ck1"))
         feeds.run_to_end(stream_sales.region_totals_stream(
-            stream_sales.sales_stream(spark, src, "*.parquet"), dim, f"{scratch}/totals", f"{scratch}/ck2"))
+            stream_sales.sales_stream(spark, src, "*.parquet"), f"{scratch}/totals", f"{scratch}/ck2"))
 
     write("a", first)
     run()
@@ -154,7 +154,7 @@ def test_sales_ingest_and_region_totals_resume(spark, scratch):
     whole = spark.createDataFrame(first + second, schemas.DAILY_SALES)
     table = spark.read.schema(schemas.DAILY_SALES).parquet(f"{scratch}/table")
     assert bag(table.collect()) == bag(whole.collect())
-    totals = stream_sales.read_region_totals(spark, f"{scratch}/totals")
+    totals = stream_sales.read_region_totals(spark, f"{scratch}/totals", dim)
     assert bag(totals.collect()) == bag(batch_sales.region_totals(whole, dim).collect())
 
 
