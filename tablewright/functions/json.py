@@ -35,19 +35,21 @@ def parse_json(column: str | Column, schema: T.StructType) -> Column:
 
 
 def is_json_object(column: str | Column, parsed: Column | None = None) -> Column:
-    """True when the text is one complete, well-formed JSON object; NULL for NULL text.
+    """True when the text is exactly one complete, well-formed JSON object; NULL for NULL.
 
-    ``json_object_keys`` is NULL for invalid JSON and for JSON that is not an object; a
-    document cut off after its last complete value still lacks its closing brace. Given
-    the document already ``parsed`` by ``parse_json``, the text is parsed again only
-    when that parse could not read all of it.
+    Three checks: the text is standard JSON (a strict parse reads all of it), it holds a
+    single value (wrapped in brackets it is an array of length one, so a second object or
+    trailing text fails), and that value is an object. Given the document already
+    ``parsed`` by ``parse_json``, the strict syntax check re-parses only documents that
+    parse could not read in full, which are also the ones holding mistyped fields.
     """
     col = F.col(column) if isinstance(column, str) else column
-    keys_ok = F.json_object_keys(col).isNotNull()
+    syntax_ok = F.from_json(col, T.MapType(T.StringType(), T.StringType()), STRICT_JSON).isNotNull()
     if parsed is not None:
-        keys_ok = parsed[UNREAD].isNull() | keys_ok
+        syntax_ok = parsed[UNREAD].isNull() | syntax_ok
+    one_value = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
     return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(
-        keys_ok & col.rlike(r"\}\s*$"))
+        F.coalesce(col.rlike(r"^\s*\{") & one_value & syntax_ok, F.lit(False)))
 
 
 def is_decimal_text(column: str | Column) -> Column:

@@ -50,10 +50,14 @@ def test_iso_date_and_country_checks(spark):
 
 
 def test_json_checks(spark):
-    docs = ['{"a":1}', ' {"a":1} ', '{"a":', '{"a":1', '[1,2]', '', '{"a":1} x', None, '"text"']
+    # Made-up documents for the test, most of them deliberately broken.
+    docs = ['{"a":1}', ' {"a":1} ', '{"a":', '{"a":1', '[1,2]', '', '{"a":1} x', None, '"text"',
+            '{"a":1} {"b":2}', '{"a":1}{"b":2}', '{"a":1} x}', "{'a':1}", '{"a":NaN}',
+            '{"s":"} {"}', '{}']
     df = spark.createDataFrame([(d,) for d in docs], "d string")
     got = [r.ok for r in df.select(json.is_json_object("d").alias("ok")).collect()]
-    assert got == [True, True, False, False, False, False, False, None, False]
+    assert got == [True, True, False, False, False, False, False, None, False,
+                   False, False, False, False, False, True, True]
     shape = schemas.EVENT_DOCUMENT
     tricky = docs + ["{'customer_id':'x'}", '{"amount":NaN}', '{"profile":{"age":"3"}}']
     df = spark.createDataFrame([(d,) for d in tricky], "d string")
