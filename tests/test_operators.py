@@ -120,6 +120,7 @@ SHAPES = {
     "one_key": [(i, "X", "d", i % 3) for i in range(2000)],
     "all_copies": [(1, "X", "d", 5)] * 2000,
     "tiny": [(1, None, None, None), (2, None, None, 3)],
+    "empty": [],
     "nulls": [(i, None if i % 3 else "a", None if i % 5 else "d", None if i % 7 == 0 else i % 4)
               for i in range(1500)],
 }
