@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators import columns, windows
+from tablewright.operators import columns
 from tablewright.plans import events as batch_events
 from tablewright.session import run_folder
 from tablewright.sources import schemas
-from tablewright.streaming.feeds import batch_folder, read_stream, run_to_end, write_batches
+from tablewright.streaming.feeds import (batch_folder, latest_rows, read_stream, run_to_end,
+                                        write_batches)
 
 FEED_FILE = "json_feed.parquet"
 
@@ -82,12 +83,12 @@ def city_windows_stream(feed: DataFrame, changelog: str, checkpoint: str):
     return write_batches(_hourly(timed_events(feed)), checkpoint, handle, output_mode="update")
 
 
-def read_city_windows(spark: SparkSession, changelog: str) -> DataFrame:
-    """The latest total of every (city, hour) window in a ``city_windows_stream`` log."""
-    log = spark.read.parquet(changelog)
-    return (windows.dedup_keep_first(log, ["city", "window_start"],
-                                     [F.col("batch_id").desc()])
-            .select(*WINDOW_COLUMNS))
+def read_city_windows(spark: SparkSession, changelog: str,
+                      snapshot: str | None = None) -> DataFrame:
+    """The latest total of every (city, hour) window in a ``city_windows_stream`` log,
+    reading only the batches after ``snapshot`` when one is given (see
+    ``feeds.write_snapshot``)."""
+    return latest_rows(spark, changelog, ["city", "window_start"], snapshot).select(*WINDOW_COLUMNS)
 
 
 def watermarked_city_windows_stream(feed: DataFrame, output: str, checkpoint: str,

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import aggregates, windows
+from tablewright.operators import aggregates
 from tablewright.session import run_folder
 from tablewright.sources import readers, schemas, tables
-from tablewright.streaming.feeds import batch_folder, read_stream, run_to_end, write_batches
+from tablewright.streaming.feeds import (batch_folder, latest_rows, read_stream, run_to_end,
+                                        write_batches)
 
 SALES_FILE = "daily_sales.parquet"
 
@@ -48,12 +49,13 @@ def region_totals_stream(sales: DataFrame, changelog: str, checkpoint: str):
     return write_batches(per_customer, checkpoint, handle, output_mode="update")
 
 
-def read_region_totals(spark: SparkSession, changelog: str, dim: DataFrame) -> DataFrame:
+def read_region_totals(spark: SparkSession, changelog: str, dim: DataFrame,
+                       snapshot: str | None = None) -> DataFrame:
     """Sales totals per customer region from a ``region_totals_stream`` log: the latest
     running total of each customer, joined to the lookup and summed per region (NULL
-    region for unknown or NULL customers)."""
-    log = spark.read.parquet(changelog)
-    latest = windows.dedup_keep_first(log, "customer_id", [F.col("batch_id").desc()])
+    region for unknown or NULL customers). With a ``snapshot`` (``feeds.write_snapshot``)
+    only later batches are read."""
+    latest = latest_rows(spark, changelog, ["customer_id"], snapshot)
     return aggregates.grouped_sum(latest.join(dim, "customer_id", "left"), "region",
                                   "amount", "total_sales")
 

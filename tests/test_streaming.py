@@ -175,3 +175,20 @@ def test_one_file_per_batch_gives_the_batch_answer(spark, scratch):
            for r in stream_events.read_city_windows(spark, f"{scratch}/log").collect()}
     assert got == {("Pune", 10): (2, 21.0), ("Delhi", 10): (2, 6.0), ("Pune", 11): (1, 7.0),
                    ("Goa", 9): (1, 0.0), ("Delhi", 12): (1, 1.0)}
+
+
+def test_reads_from_a_snapshot_equal_full_reads(spark, scratch):
+    src = _source(scratch)
+    log, ck = f"{scratch}/log", f"{scratch}/ck"
+    _write_feed(src, "part-1", FIRST)
+    feeds.run_to_end(stream_events.city_windows_stream(_feed(spark, src), log, ck))
+    feeds.write_snapshot(spark, log, ["city", "window_start"], f"{scratch}/snap1")
+    _write_feed(src, "part-2", SECOND)
+    feeds.run_to_end(stream_events.city_windows_stream(_feed(spark, src), log, ck))
+    full = stream_events.read_city_windows(spark, log)
+    from_snapshot = stream_events.read_city_windows(spark, log, f"{scratch}/snap1")
+    assert bag(from_snapshot.collect()) == bag(full.collect())
+    feeds.write_snapshot(spark, log, ["city", "window_start"], f"{scratch}/snap2",
+                         previous=f"{scratch}/snap1")
+    assert bag(stream_events.read_city_windows(spark, log, f"{scratch}/snap2").collect()) == bag(
+        full.collect())
