@@ -297,3 +297,23 @@ def top_customers_by_region(spark: SparkSession, base_dir: str, n: int = 3) -> D
         totals.join(tables.customer_dim(spark, base_dir), "customer_id", "inner"), "region",
         [F.col("total_sales").desc_nulls_last(), F.col("customer_id").asc()], "rank")
     return ranked.filter(F.col("rank") <= n).select("region", "customer_id", "total_sales", "rank")
+
+
+WEEKLY_REGION_SALES_SQL = """
+SELECT CAST(date_trunc('week', try_strptime(s.sale_date, '%Y-%m-%d')) AS DATE) AS week_start,
+       d.region, COUNT(*) AS sales, CAST(SUM(s.amount) AS BIGINT) AS total_sales
+FROM daily_sales s LEFT JOIN customer_dim d ON s.customer_id = d.customer_id
+GROUP BY 1, 2
+"""
+
+
+def weekly_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale count and total per week (the Monday that starts it; NULL for a missing or
+    malformed date) and customer region, reduced per customer and week before the join."""
+    sales = tables.daily_sales(spark, base_dir)
+    week = F.date_trunc("week", F.try_to_date("sale_date", "yyyy-MM-dd")).cast("date")
+    per_customer_week = sales.groupBy("customer_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
+    return (per_customer_week.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
+            .groupBy("week_start", "region")
+            .agg(F.sum("sales").alias("sales"), F.sum("amount").alias("total_sales")))
