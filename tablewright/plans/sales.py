@@ -12,7 +12,7 @@ one per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import aggregates, joins, ordering, partitions, windows
@@ -34,6 +34,18 @@ def region_totals(sales: DataFrame, dim: DataFrame) -> DataFrame:
                                   "amount", "total_sales")
 
 
+def period_region_totals(sales: DataFrame, dim: DataFrame, period: Column,
+                         name: str) -> DataFrame:
+    """Sale count (``sales``) and total (``total_sales``) per ``period`` value, stored as
+    column ``name``, and customer region. Sales are first reduced per customer and period
+    inside each task, so the lookup join sees one row per customer and period."""
+    per_customer = sales.groupBy("customer_id", period.alias(name)).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
+    return (per_customer.join(dim, "customer_id", "left")
+            .groupBy(name, "region")
+            .agg(F.sum("sales").alias("sales"), F.sum("amount").alias("total_sales")))
+
+
 SALES_BY_REGION_SQL = """
 SELECT d.region, CAST(SUM(s.amount) AS BIGINT) AS total_sales
 FROM daily_sales s LEFT JOIN customer_dim d ON s.customer_id = d.customer_id
@@ -182,12 +194,9 @@ GROUP BY s.sale_date, d.region
 
 def daily_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale count and total per date and region, pre-aggregated per customer and date."""
-    sales = tables.daily_sales(spark, base_dir)
-    per_customer_day = sales.groupBy("customer_id", "sale_date").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
-    return (per_customer_day.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
-            .groupBy("sale_date", "region")
-            .agg(F.sum("sales").alias("sales"), F.sum("amount").alias("total_sales")))
+    return period_region_totals(tables.daily_sales(spark, base_dir),
+                                tables.customer_dim(spark, base_dir), F.col("sale_date"),
+                                "sale_date")
 
 
 def customers_with_sales_from(dim: DataFrame, sales: DataFrame) -> DataFrame:
@@ -261,14 +270,10 @@ GROUP BY 1, 2
 def monthly_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale count and total per month (``YYYY-MM``; NULL for a missing or malformed date)
     and customer region, reduced per customer and month before the join."""
-    sales = tables.daily_sales(spark, base_dir)
     month = F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                    F.substring("sale_date", 1, 7))
-    per_customer_month = sales.groupBy("customer_id", month.alias("month")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
-    return (per_customer_month.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
-            .groupBy("month", "region")
-            .agg(F.sum("sales").alias("sales"), F.sum("amount").alias("total_sales")))
+    return period_region_totals(tables.daily_sales(spark, base_dir),
+                                tables.customer_dim(spark, base_dir), month, "month")
 
 
 TOP_CUSTOMERS_BY_REGION_SQL = """
@@ -310,10 +315,6 @@ GROUP BY 1, 2
 def weekly_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale count and total per week (the Monday that starts it; NULL for a missing or
     malformed date) and customer region, reduced per customer and week before the join."""
-    sales = tables.daily_sales(spark, base_dir)
     week = F.date_trunc("week", F.try_to_date("sale_date", "yyyy-MM-dd")).cast("date")
-    per_customer_week = sales.groupBy("customer_id", week.alias("week_start")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
-    return (per_customer_week.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
-            .groupBy("week_start", "region")
-            .agg(F.sum("sales").alias("sales"), F.sum("amount").alias("total_sales")))
+    return period_region_totals(tables.daily_sales(spark, base_dir),
+                                tables.customer_dim(spark, base_dir), week, "week_start")
