@@ -51,3 +51,34 @@ def test_salted_join(spark, data, buckets, how):
                             salt_by=["sale_id"])
     want = sales.join(dim, "customer_id", how)
     assert bag(got.collect()) == bag(want.collect())
+
+
+def _best_per_day(data):
+    """Brute force: per (customer, date), the row with the highest amount (NULL lowest),
+    ties to the smallest sale id."""
+    best = {}
+    for row in data:
+        key = (row[1], row[2])
+        rank = (row[3] is not None, row[3] if row[3] is not None else 0, -row[0])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, row)
+    return sorted((r for _, r in best.values()), key=str)
+
+
+@SETTINGS
+@given(data=rows)
+def test_dedup_keep_first_matches_brute_force(spark, data):
+    df = spark.createDataFrame(data, SCHEMA)
+    order = [F.col("amount").desc_nulls_last(), F.col("sale_id").asc()]
+    got = windows.dedup_keep_first(df, ["customer_id", "sale_date"], order)
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect()), key=str) == _best_per_day(data)
+
+
+@SETTINGS
+@given(data=rows)
+def test_keep_where_equals_filter(spark, data):
+    from tablewright.operators import columns
+    df = spark.createDataFrame(data, SCHEMA)
+    cond = (F.col("amount") > 0) | F.col("customer_id").isNull()
+    assert bag(columns.keep_where(df, cond).collect()) == bag(df.filter(cond).collect())
