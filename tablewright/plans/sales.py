@@ -318,3 +318,34 @@ def weekly_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     week = F.date_trunc("week", F.try_to_date("sale_date", "yyyy-MM-dd")).cast("date")
     return period_region_totals(tables.daily_sales(spark, base_dir),
                                 tables.customer_dim(spark, base_dir), week, "week_start")
+
+
+RETURNING_CUSTOMERS_SQL = """
+WITH days AS (
+  SELECT DISTINCT customer_id, substr(sale_date, 1, 7) AS month, sale_date
+  FROM daily_sales
+  WHERE customer_id IS NOT NULL AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+repeat_buyers AS (
+  SELECT customer_id, month FROM days GROUP BY 1, 2 HAVING COUNT(*) >= 2)
+SELECT r.month, d.region, COUNT(*) AS customers
+FROM repeat_buyers r LEFT JOIN customer_dim d ON r.customer_id = d.customer_id
+GROUP BY 1, 2
+"""
+
+
+def returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers who bought on at least two different dates of a month, counted per month
+    and customer region (NULL region for customers missing from the lookup).
+
+    Each customer's sales are first reduced to distinct (customer, month, date) rows
+    inside every task, so the hot customer leaves each task as one row per day.
+    """
+    sales = tables.daily_sales(spark, base_dir).filter(
+        F.col("customer_id").isNotNull()
+        & F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    days = sales.select("customer_id", F.substring("sale_date", 1, 7).alias("month"),
+                        "sale_date").distinct()
+    returning = (days.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("days"))
+                 .filter(F.col("days") >= 2))
+    return (returning.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
+            .groupBy("month", "region").agg(F.count(F.lit(1)).alias("customers")))
