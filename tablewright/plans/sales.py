@@ -349,3 +349,24 @@ def returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
                  .filter(F.col("days") >= 2))
     return (returning.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
             .groupBy("month", "region").agg(F.count(F.lit(1)).alias("customers")))
+
+
+CUSTOMER_LIFETIME_SQL = """
+SELECT customer_id, MIN(sale_date) AS first_sale_date, MAX(sale_date) AS last_sale_date,
+       COUNT(*) AS sales, CAST(SUM(amount) AS BIGINT) AS total_amount,
+       AVG(amount) AS average_amount
+FROM daily_sales WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+
+def customer_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: first and latest sale date (ISO text, NULL dates ignored), number of
+    sales, total amount and average amount (NULL amounts ignored); sales without a
+    customer are left out. One aggregate, combined inside each task before the shuffle."""
+    return (tables.daily_sales(spark, base_dir).filter(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(F.min("sale_date").alias("first_sale_date"),
+                 F.max("sale_date").alias("last_sale_date"),
+                 F.count(F.lit(1)).alias("sales"),
+                 F.sum("amount").alias("total_amount"),
+                 F.avg("amount").alias("average_amount")))

@@ -51,6 +51,7 @@ JOBS = [
     (sales.monthly_region_sales, sales.MONTHLY_REGION_SALES_SQL),
     (sales.weekly_region_sales, sales.WEEKLY_REGION_SALES_SQL),
     (sales.returning_customers, sales.RETURNING_CUSTOMERS_SQL),
+    (sales.customer_lifetime, sales.CUSTOMER_LIFETIME_SQL),
     (sales.top_customers_by_region, sales.TOP_CUSTOMERS_BY_REGION_SQL),
     (orders.order_rejections_by_country, orders.ORDER_REJECTIONS_BY_COUNTRY_SQL),
 ]
