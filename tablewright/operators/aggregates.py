@@ -58,3 +58,19 @@ def key_skew_profile(df: DataFrame, keys: str | Sequence[str], factor: float = 5
         ((F.col("rows") > F.lit(factor) * median) & (share >= F.lit(min_share)))
         .alias("is_hot"),
     )
+
+
+def totals_through_lookup(facts: DataFrame, lookup: DataFrame, key: str, group: str,
+                          count_name: str, amount: Column, total_name: str) -> DataFrame:
+    """Row count and total of ``amount`` per ``group`` value of ``lookup``, reached from
+    ``facts`` through ``key`` (facts with no match form the NULL group).
+
+    The facts are reduced to one row per key inside each task before any shuffle, so a
+    hot key costs one row per task, and the lookup join sees one row per key rather than
+    one per fact. ``lookup`` must be unique on ``key``.
+    """
+    per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias(count_name),
+                                     F.sum(amount).alias(total_name))
+    return (per_key.join(lookup, key, "left")
+            .groupBy(group)
+            .agg(F.sum(count_name).alias(count_name), F.sum(total_name).alias(total_name)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import json, nested, scalars
-from tablewright.operators import columns, partitions, windows
+from tablewright.operators import aggregates, columns, partitions, windows
 from tablewright.session import run_folder
 from tablewright.sources import readers, schemas, tables, writers
 
@@ -222,11 +222,9 @@ FROM n LEFT JOIN customer_dim d ON n.customer_id = d.customer_id GROUP BY d.regi
 
 def events_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event count and amount total per customer region, reduced per customer first."""
-    per_customer = (normalize(tables.json_feed(spark, base_dir)).groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount")))
-    return (per_customer.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
-            .groupBy("region")
-            .agg(F.sum("events").alias("events"), F.sum("amount").alias("total_amount")))
+    return aggregates.totals_through_lookup(
+        normalize(tables.json_feed(spark, base_dir)), tables.customer_dim(spark, base_dir),
+        "customer_id", "region", "events", F.col("amount"), "total_amount")
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:

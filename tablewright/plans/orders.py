@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import scalars
-from tablewright.operators import columns, joins, ordering
+from tablewright.operators import aggregates, columns, joins, ordering
 from tablewright.session import run_folder
 from tablewright.sources import lookup, readers, schemas, tables, writers
 
@@ -207,13 +207,10 @@ def high_value_orders_by_region(spark: SparkSession, base_dir: str,
     one row per customer whatever the skew of the orders.
     """
     orders = high_value(tables.web_orders(spark, base_dir), min_amount)
-    per_customer = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("amount").cast("decimal(38,2)")).alias("amount"))
-    return (per_customer.join(tables.customer_dim(spark, base_dir), "customer_id", "left")
-            .groupBy("region")
-            .agg(F.sum("orders").alias("orders"),
-                 F.sum("amount").cast("double").alias("total_amount")))
+    totals = aggregates.totals_through_lookup(
+        orders, tables.customer_dim(spark, base_dir), "customer_id", "region", "orders",
+        F.col("amount").cast("decimal(38,2)"), "total_amount")
+    return totals.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
 ORDER_REJECTIONS_BY_COUNTRY_SQL = f"""
