@@ -1,7 +1,8 @@
 """Join strategies for a skewed fact table, skew profiling and partition control.
 
-All three joins return the same rows as a plain equi-join of sales to the customer lookup;
-they differ in how the work is spread when one customer holds a large share of the sales.
+Each join returns the same rows as the plain equi-join of sales to the customer lookup -
+inner for the broadcast and adaptive joins, left for the salted one; they differ in how the
+work is spread when one customer holds a large share of the sales.
 """
 
 from __future__ import annotations
