@@ -339,3 +339,15 @@ def test_validated_orders_split_into_clean_and_quarantine(spark, scratch, odd):
     assert rejected.filter("reject_reason IS NULL").count() == 0
     assert clean.count() + rejected.count() == web.count()
     assert clean.filter("customer_id IS NULL OR amount IS NULL").count() == 0
+
+
+def test_totals_through_lookup(spark):
+    # Made-up facts for the test: a hot key, an unknown key, a NULL key, NULL amounts.
+    facts = spark.createDataFrame(
+        [("hot", 5), ("hot", 7), ("hot", None), ("a", 1), ("zz", 2), (None, 3), ("b", None)],
+        "customer_id string, amount int")
+    dim = spark.createDataFrame([("hot", "East"), ("a", "East"), ("b", "West"), ("c", None)],
+                                "customer_id string, region string")
+    got = {r.region: (r.n, r.total) for r in aggregates.totals_through_lookup(
+        facts, dim, "customer_id", "region", "n", F.col("amount"), "total").collect()}
+    assert got == {"East": (4, 13), "West": (1, None), None: (2, 5)}
