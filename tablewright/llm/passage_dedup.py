@@ -1,2 +1,162 @@
-def repeated_passages(spark, base_dir):
-    raise NotImplementedError
+"""Passages that repeat across documents, by MinHash banding of paragraphs."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from xxhash import xxh64_intdigest
+
+from tablewright.llm.components import connected_components
+from tablewright.session import table_path
+
+SHINGLE = 5
+MIN_SIMILARITY = 0.8
+BANDS, ROWS = 4, 2  # finds 98 % of the pairs at a similarity of 0.8, and more above
+PARAGRAPH_WORDS = 8
+PASSAGE_WORDS = 20
+
+MULTIPLIERS = np.random.default_rng(0).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def split_words(text: str | None) -> tuple[list[bytes], np.ndarray]:
+    """The words of a text in lower case, and where its paragraphs end.
+
+    A paragraph ends with its line or with a sentence of at least ``PARAGRAPH_WORDS`` words. So the
+    ends inside a passage depend on nothing around it, and copies are cut alike wherever they stand.
+    """
+    words: list[bytes] = []
+    lines = []
+    for line in (text or "").lower().encode("utf-8", "surrogatepass").split(b"\n"):
+        words += line.split()
+        lines.append(len(words))
+    last = np.frombuffer(b"".join([w[-1:] for w in words]), np.uint8)
+    stops = np.flatnonzero((last == ord(".")) | (last == ord("!")) | (last == ord("?"))) + 1
+    stops = stops[np.diff(stops, prepend=0) >= PARAGRAPH_WORDS]
+    return words, np.union1d(stops, lines)
+
+
+def min_hashes(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each paragraph, one number a band, made of ``ROWS`` least hashes of its shingles."""
+    single = np.fromiter(map(crc32, words), np.uint64, len(words))
+    shingles = single[:len(words) - SHINGLE + 1].copy()
+    for k in range(1, SHINGLE):
+        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + single[k:len(words) - SHINGLE + 1 + k]
+    shingles ^= shingles >> np.uint64(29)
+    spans = np.stack([starts, ends - SHINGLE + 1], 1).ravel()
+    shingles = np.append(shingles, np.uint64(0))  # so that the last span may end with the text
+    bands = np.zeros((len(starts), BANDS), np.uint64)
+    for k, factor in enumerate(MULTIPLIERS):
+        mixed = shingles * factor
+        mixed ^= mixed >> np.uint64(32)
+        bands[:, k % BANDS] = bands[:, k % BANDS] * np.uint64(31) + np.minimum.reduceat(mixed, spans)[::2] * factor
+    return bands.view(np.int64)
+
+
+def paragraphs(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """All paragraphs of at least ``PARAGRAPH_WORDS`` words of the whole texts.
+
+    Returns ``content`` (a hash of the words) and either ``text``, or ``doc_id``, ``start`` and ``words`` (in
+    words of the document) and the bands.
+    """
+    names = ["content", "text"] if with_text else ["content", "doc_id", "start", "words", *(f"band{i}" for i in range(BANDS))]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                words, ends = split_words(text.as_py())
+                starts = np.concatenate([[0], ends[:-1]])
+                long = ends - starts >= PARAGRAPH_WORDS
+                starts, ends = starts[long], ends[long]
+                if not len(starts):
+                    continue
+                parts = [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                content = np.fromiter(map(xxh64_intdigest, parts), np.uint64, len(parts)).view(np.int64)
+                found.append((content, parts) if with_text else
+                             (content, [doc_id] * len(parts), starts, ends - starts, *min_hashes(words, starts, ends).T))
+            if found and with_text:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([c for c, _ in found])),
+                                                  pa.array([p for _, parts in found for p in parts], pa.binary())], names)
+            elif found:
+                ids = pa.array([i for _, own, *_ in found for i in own], pa.int64())
+                content, _, *rest = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(content)), ids, *(
+                    pa.array(np.concatenate(column).astype(np.int64)) for column in rest)], names)
+
+    return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {'binary' if n == 'text' else 'long'}" for n in names))
+
+
+def similarity(one: F.Column, other: F.Column) -> F.Column:
+    """Exact Jaccard similarity of the five-word shingles of two paragraphs."""
+
+    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.split()
+        return set(zip(*(words[k:] for k in range(SHINGLE)), strict=False))
+
+    @pandas_udf("double")
+    def of_batch(left: pd.Series, right: pd.Series) -> pd.Series:
+        pairs = ((shingles(a), shingles(b)) for a, b in zip(left, right, strict=True))
+        return pd.Series([len(a & b) / len(a | b) for a, b in pairs], dtype=float)
+
+    return of_batch(one, other)
+
+
+def alike_paragraphs(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Links between different paragraphs that share a band and are verified as similar.
+
+    Equal paragraphs are merged before they are banded. In each band, a paragraph is
+    compared with the one before it and with the first, so that the number of pairs grows
+    with the number of paragraphs, however many are alike.
+    """
+    bands = [f"band{i}" for i in range(BANDS)]
+    distinct = paragraphs(docs).groupBy("content").agg(*(F.min(b).alias(b) for b in bands))
+    shared = Window.partitionBy("band").orderBy("content")
+    met = (distinct.select("content", F.posexplode(F.array(*bands)).alias("number", "band"))
+           .select("content", F.col("band").bitwiseXOR(F.col("number")).alias("band"))
+           .select("content", F.lag("content").over(shared).alias("before"), F.first("content").over(shared).alias("first"))
+           .select("content", F.explode(F.array("before", "first")).alias("other"))
+           .where("other != content").distinct().checkpoint())
+    needed = met.select("content").union(met.select("other")).distinct()
+    texts = (paragraphs(docs, with_text=True).join(needed, "content", "left_semi")
+             .groupBy("content").agg(F.min("text").alias("text")).checkpoint())
+    return (met.join(texts, "content").withColumnRenamed("text", "one")
+            .join(texts.select(F.col("content").alias("other"), F.col("text").alias("two")), "other")
+            .where(similarity(F.col("one"), F.col("two")) >= min_similarity).select("content", "other"))
+
+
+def repeated(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Passages of at least ``min_words`` words made of paragraphs that occur more than once.
+
+    Reads ``doc_id`` and ``text``. Returns one row per paragraph of such a passage: ``doc_id``, ``start`` and
+    ``words`` (counted in words of the document), ``component_id`` (the group of equal and similar
+    paragraphs), ``first_doc_id`` (the smallest id in the group) and ``removed``, which is false in
+    that document only. NULL and short texts have no paragraphs. A repeated row repeats all of its
+    paragraphs. Rows with a NULL ``doc_id`` are compared, and are removed if the group has an id.
+    """
+    groups = connected_components(alike_paragraphs(docs, min_similarity)).checkpoint()
+    places = paragraphs(docs).select("content", "doc_id", "start", "words")
+    counts = (places.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+              .join(groups, F.col("content") == F.col("node"), "left")
+              .where("copies > 1 OR node IS NOT NULL")
+              .select("content", "first", F.coalesce("component", "content").alias("component_id")).checkpoint())
+    first = counts.groupBy("component_id").agg(F.min("first").alias("first_doc_id"))
+    found = places.join(counts.join(first, "component_id").drop("first"), "content")
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    gap = F.coalesce((F.lag(F.col("start") + F.col("words")).over(in_order) < F.col("start")).cast("int"), F.lit(1))
+    return (found.withColumn("gap", gap).withColumn("passage", F.sum("gap").over(in_order))
+            .withColumn("length", F.sum("words").over(Window.partitionBy("doc_id", "passage")))
+            .where(F.col("length") >= min_words)
+            .select("doc_id", "start", "words", "component_id", "first_doc_id",
+                    (~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))).alias("removed")))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The repeated passages of the whole documents table."""
+    return repeated(spark.read.parquet(table_path(base_dir, "documents")))
