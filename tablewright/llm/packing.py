@@ -47,16 +47,17 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if re.search(r"\s\s", text):
             return self.fresh([text])[0]
-        first, *words = text.split(" ")
+        words = text.split(" ")
+        words[0] = f" {words[0]}"  # no other word holds a blank: this one has none before it
         try:
-            ids = b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            new = list(set(words) - self.known.keys())
-            self.known.update(zip(new, self.fresh([f" {w}" for w in new]), strict=True))
-            ids = b"".join(map(self.known.__getitem__, words))
-        return self.fresh([first])[0] + ids
+            new = [w for w in set(words) if w not in self.known]
+            ids = self.fresh([w[1:] if w.startswith(" ") else f" {w}" for w in new])
+            self.known.update(zip(new, ids, strict=True))
+            return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(1)

@@ -39,7 +39,7 @@ def test_odd_rows_keep_their_columns(spark):
 def test_blocks_fill_up_and_interleave(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     shares = tempered_shares(docs)
-    rows = scheduled(docs, shares, block_chars=2_000).select("row.source", "row.doc_id", "chars", "block", "slot", "release",
+    rows = scheduled(docs, shares, block_chars=2_000).select("source", "row.doc_id", "chars", "block", "slot", "release",
                                                              "deadline", "offset").collect()
     assert len(rows) == docs.count() == mixing_schedule(spark, sf).count()
     assert all(r.release <= r.slot < r.deadline for r in rows)
