@@ -12,6 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,25 +29,37 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
 
 
+# How a byte-level BPE cuts a text before merging, and the bytes that its vocabulary writes as
+# themselves; the others are written as the characters from 256 on, in order.
+CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+
 class Encoder:
     """Token ids of whole texts as little-endian 32-bit integers.
 
     A byte-level BPE splits a text before each single space, so the ids of a text are those
-    of its words, which are remembered. Texts with white space in a row go through the
+    of its words, which are remembered. New words are encoded together from the tokenizer's
+    own vocabulary. Texts with white space in a row or a special token go through the
     tokenizer whole.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([r"\s\s", *map(re.escape, special)]))
+        others = [b for b in range(256) if b not in PLAIN_BYTES]
+        written = {chr(b): b for b in PLAIN_BYTES} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(written[c] for c in token): i for token, i in self.tokenizer.get_vocab(False).items()
+                 if token not in special}
+        self.merges = tiktoken.Encoding("words", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
+        self.line_end = ranks[b"\n"]
         self.known: dict[str, bytes] = {}
 
-    def fresh(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
     def encode(self, text: str) -> bytes:
-        if re.search(r"\s\s", text):
-            return self.fresh([text])[0]
+        if self.whole.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = text.split(" ")
         words[0] = f" {words[0]}"  # no other word holds a blank: this one has none before it
         try:
@@ -54,11 +67,24 @@ class Encoder:
         except KeyError:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            ids = self.fresh([w[1:] if w.startswith(" ") else f" {w}" for w in new])
-            self.known.update(zip(new, ids, strict=True))
+            self.learn([w for w in set(words) if w not in self.known])
             return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, words: list[str]) -> None:
+        """Remember new words: one by one if they hold a line end, else joined by line ends."""
+        joined = []
+        for word in words:
+            if "\n" in word or word[:1] in ("", " "):
+                ids = self.merges.encode_ordinary(word[1:] if word[:1] == " " else f" {word}")
+                self.known[word] = np.array(ids, "<u4").tobytes()
+            else:
+                joined.append(word)
+        ids = np.array(self.merges.encode_ordinary("".join(f" {w}\n" for w in joined)), "<u4")
+        ends, ids, start = np.flatnonzero(ids == self.line_end).tolist(), ids.tobytes(), 0
+        for word, end in zip(joined, ends, strict=True):
+            self.known[word] = ids[4 * start:4 * end]
+            start = end + 1
+
 
 @lru_cache(1)
 def encoder(tokenizer_file: str) -> Encoder:
