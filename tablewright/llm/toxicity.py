@@ -20,6 +20,7 @@ from tablewright.session import table_path
 EXAMPLES = 30_000  # labelled documents that terms and neighbours are taken from
 TERMS = 5_000
 MIN_DEVIATION = 6.0
+MIN_ODDS = 4.0
 NEIGHBOURS = 25
 EVIDENCE = 5
 BLOCK = 128
@@ -34,7 +35,9 @@ def telling_terms(examples: DataFrame, most: int = TERMS, least: float = MIN_DEV
     """Words that toxic examples use more often than chance explains, most telling first.
 
     Reads ``text`` and ``toxic`` (0 or 1). Compares the toxic documents that hold a word
-    with the number expected of it, in standard deviations.
+    with the number expected of it, in standard deviations. Common words that are merely
+    somewhat more frequent in toxic examples say little about a text: a document that holds
+    the word must have at least ``MIN_ODDS`` times the usual odds of being toxic.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +56,10 @@ def telling_terms(examples: DataFrame, most: int = TERMS, least: float = MIN_DEV
         return []
     share = hits / total
     deviation = (F.col("hits") - share * F.col("n")) / F.sqrt(share * (1 - share) * F.col("n"))
+    odds = F.col("hits") * (1 - share) / ((F.col("n") - F.col("hits") + 0.5) * share)
     return [r.term for r in examples.select("text", "toxic").mapInArrow(count, "term string, n long, hits long")
             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
-            .withColumn("deviation", deviation).where(F.col("deviation") >= least)
+            .withColumn("deviation", deviation).where((F.col("deviation") >= least) & (odds >= MIN_ODDS))
             .orderBy(F.desc("deviation"), "term").limit(most).collect()]
 
 
