@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A decimal number written as text: optional sign, digits, optional fraction and exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Field that ``parse_json`` fills with the raw text of a document it could not fully read.
 UNREAD = "_unread"
@@ -38,8 +38,8 @@ def is_json_object(column: str | Column, parsed: Column | None = None) -> Column
     """True when the text is exactly one complete, well-formed JSON object; NULL for NULL.
 
     Three checks: the text is standard JSON (a strict parse reads all of it), it holds a
-    single value (wrapped in brackets it is an array of length one, so a second object or
-    trailing text fails), and that value is an object. Given the document already
+    single value (it can stand alone in brackets and as the only field of an object, so a
+    second object or trailing text fails), and that value is an object. Given the document already
     ``parsed`` by ``parse_json``, the strict syntax check re-parses only documents that
     parse could not read in full, which are also the ones holding mistyped fields.
     """
@@ -48,8 +48,9 @@ def is_json_object(column: str | Column, parsed: Column | None = None) -> Column
     if parsed is not None:
         syntax_ok = parsed[UNREAD].isNull() | syntax_ok
     one_value = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    only_field = F.json_object_keys(F.concat(F.lit('{"v":'), col, F.lit("}"))) == F.array(F.lit("v"))
     return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(col.rlike(r"^\s*\{") & one_value & syntax_ok, F.lit(False)))
+        F.coalesce(col.rlike(r"^\s*\{") & one_value & only_field & syntax_ok, F.lit(False)))
 
 
 def is_decimal_text(column: str | Column) -> Column:

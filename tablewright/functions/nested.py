@@ -21,7 +21,9 @@ def explode_array(df: DataFrame, column: str, name: str, keep: tuple[str, ...] =
     """One row per element of array ``column``, with the ``keep`` columns repeated.
 
     An empty or NULL array gives no row, or with ``outer=True`` one row holding NULL.
-    Elements keep their list order and repeats.
+    Elements keep their list order and repeats. From a plain ``explode`` Spark derives a filter
+    on the array and computes it once more below the shuffle, which for parsed JSON is costly;
+    so empty arrays are dropped after the outer form.
     """
-    gen = F.explode_outer if outer else F.explode
-    return df.select(*keep, gen(column).alias(name))
+    rows = df.select(*keep, F.posexplode_outer(column).alias("_tw_place", name))
+    return (rows if outer else rows.where("_tw_place IS NOT NULL")).drop("_tw_place")

@@ -1,10 +1,10 @@
-"""Scalar expressions: value bands, casts, format checks and modulo buckets."""
+"""Scalar expressions: value bands and format checks."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Order size bands: each label applies below its strict upper bound; the rest is "large".
@@ -25,34 +25,20 @@ def band(column: str | Column, bounds: Sequence[tuple[str, float]], default: str
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
-    """Cast columns in place. Strict casts fail on bad input; others give NULL."""
-    return df.withColumns({
-        c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items()})
-
-
 def is_iso_date(column: str | Column) -> Column:
     """True when the text is a real calendar date written exactly ``YYYY-MM-DD``."""
     col = F.col(column) if isinstance(column, str) else column
-    return (col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return (col.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
             & F.try_to_date(col, "yyyy-MM-dd").isNotNull())
 
 
 def is_country_code(column: str | Column) -> Column:
     """True when the text is exactly two upper-case letters A-Z."""
     col = F.col(column) if isinstance(column, str) else column
-    return col.rlike(r"^[A-Z]{2}$")
+    return col.rlike(r"\A[A-Z]{2}\z")
 
 
 def utc_timestamp(column: str | Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SSZ`` text as a timestamp; NULL when it does not parse."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-
-
-def modulo_bucket(column: str | Column, n: int) -> Column:
-    """``column % n`` as an int group number (keeps the sign of the dividend)."""
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    col = F.col(column) if isinstance(column, str) else column
-    return (col % F.lit(n)).cast("int")
+    return F.when(col.endswith("Z"), F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))

@@ -55,9 +55,9 @@ def drop_columns(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULL with a per-column default (Spark also treats NaN as missing here)."""
+    """Replace NULL with a per-column default; NaN is a value and stays."""
     _require(df, defaults.keys())
-    return df.na.fill(dict(defaults))
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
 def drop_null_rows(df: DataFrame, required: Iterable[str]) -> DataFrame:

@@ -3,9 +3,7 @@
 Strategy notes, for tables of very different sizes and skewed keys:
 
 * ``broadcast_join`` ships the small side to every task, so the large side is never
-  shuffled. It first proves the small side is small (a bounded row count), and falls back
-  to Spark's own choice - a shuffled join that adaptive execution can still re-plan or
-  split - when it is not.
+  shuffled, as long as Spark finds it under its size threshold.
 * ``adaptive_skew_join`` is a shuffled sort-merge join with adaptive execution's skew
   handling on, which splits an oversized join partition into several tasks and replicates
   the matching slice of the other side.
@@ -20,12 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for a lookup that may be broadcast. A two-column lookup of short
-# strings at this size takes well under the default 8 GiB broadcast limit.
-BROADCAST_MAX_ROWS = 2_000_000
-# A lookup read in more splits than this is too large to broadcast; it is not counted.
-BROADCAST_MAX_PARTITIONS = 64
-
 _SALT = "_tw_salt"
 
 
@@ -53,33 +45,16 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return left.join(right.select(*keys).distinct(), keys, "left_anti")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                   max_partitions: int = BROADCAST_MAX_PARTITIONS) -> bool:
-    """True when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    A table planned in more than ``max_partitions`` splits is rejected from its plan alone,
-    without running anything. Otherwise each task stops reading after ``max_rows + 1``
-    rows, so the count reads at most ``max_partitions * (max_rows + 1)`` rows however
-    large the table.
-    """
-    if df.rdd.getNumPartitions() > max_partitions:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def broadcast_join(large: DataFrame, small: DataFrame, on: str | Sequence[str],
-                   how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
-                   max_partitions: int = BROADCAST_MAX_PARTITIONS) -> DataFrame:
-    """Join ``large`` to ``small`` without shuffling ``large`` when ``small`` is proven small.
+                   how: str = "inner") -> DataFrame:
+    """Join ``large`` to a lookup without shuffling ``large`` while the lookup is small.
 
-    Only the right side of inner, left and anti joins can be broadcast. When ``small``
-    exceeds ``max_rows`` the join is left to the planner, which shuffles both sides and
-    lets adaptive execution re-plan at run time.
+    Spark compares the lookup's size in bytes, from the files and again from what was
+    shuffled, with ``spark.sql.autoBroadcastJoinThreshold``; beyond it both sides are
+    shuffled. Only the right side of inner, left, anti and semi joins can be broadcast.
     """
     if how not in ("inner", "left", "left_anti", "left_semi"):
         raise ValueError(f"broadcast of the right side does not support a {how!r} join")
-    if fits_broadcast(small, max_rows, max_partitions):
-        small = F.broadcast(small)
     return large.join(small, on, how)
 
 

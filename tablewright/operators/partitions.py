@@ -29,19 +29,3 @@ def partition_profile(df: DataFrame) -> DataFrame:
     return (df.select(F.spark_partition_id().alias("partition_id"))
             .groupBy("partition_id")
             .agg(F.count(F.lit(1)).alias("rows")))
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A Parquet file is split by row groups, so a file written as one row group is read by
-    one task, and every step before the first shuffle - JSON parsing, partial
-    aggregation, per-group limits - would run on a single core. Such an input is dealt
-    round-robin over ``min_partitions`` (default: the cluster's default parallelism). A
-    large table already has at least one partition per core and is returned unchanged,
-    so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -14,14 +14,16 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, slack: float = 0.01
                   name: str = "est_rows") -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, with their row counts.
 
-    Pass one runs Spark's frequent-items sketch at support ``min_share - slack``: every key
+    Pass one runs Spark's frequent-items sketch a little below ``min_share``: every key
     at or above ``min_share`` is among its candidates, and memory per task is bounded by
     the number of counters, not the number of keys. Pass two counts the candidates - at
-    most ``1 / (min_share - slack)`` of them - and puts every other row in one bucket, so
+    most ``2 / min_share`` of them - and puts every other row in one bucket, so
     the same aggregate yields the table total; the reported counts are exact and exactly
     the keys at or above the share come back.
     """
-    support = max(min_share - slack, 1e-4)
+    support = max(min_share - slack, min_share / 2)
+    if support < 1e-4:
+        raise ValueError("min_share must be at least 0.0002, the least the sketch can tell apart")
     candidates = frequent_keys(df, key, support)
     bucket = F.when(F.col(key).isin(candidates), F.col(key))
     counts = df.groupBy(bucket.alias(key)).agg(F.count(F.lit(1)).alias(name))

@@ -161,6 +161,8 @@ def _sequence_balanced(df: DataFrame, keys: list[str], order: Sequence[Column],
             + list(order) + [F.col(_ROW).asc()])
     ranged = (df.withColumns({_ROW: F.monotonically_increasing_id(), _KEY_HASH: _key_hash(keys)})
               .repartitionByRange(n, *sort).sortWithinPartitions(*sort))
+    if spark.conf.get("spark.sql.exchange.reuse") != "true":
+        ranged = ranged.checkpoint()  # both passes must see the same ranges
     types = {f.name: f.dataType for f in ranged.schema.fields}
     value_type = types[value] if value else T.LongType()
     local_schema = T.StructType(list(ranged.schema.fields) + [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import nested
-from tablewright.operators import columns
+from tablewright.operators import columns, joins
 from tablewright.sources import tables
 
 CLEAN_COLUMNS = ["id", "employee_name", "salary", "department"]
@@ -62,7 +62,7 @@ def employee_skills(spark: SparkSession, base_dir: str) -> DataFrame:
 def _payroll(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("employees"),
-        F.sum(F.col("salary").cast("decimal(38,2)")).cast("double").alias("total_salary"))
+        F.sum("salary").alias("total_salary"))
 
 
 DEPARTMENT_PAYROLL_SQL = """
@@ -88,7 +88,7 @@ def city_payroll(spark: SparkSession, base_dir: str) -> DataFrame:
     without a profile are left out."""
     staff = clean(tables.employees(spark, base_dir))
     where = addresses(tables.employee_profiles(spark, base_dir)).select("id", "city")
-    return _payroll(staff.join(where, "id", "inner"), "city")
+    return _payroll(joins.inner_join(staff, where, "id"), "city")
 
 
 SKILL_DIRECTORY_SQL = """
@@ -107,6 +107,6 @@ def skill_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     held = skills(tables.employee_profiles(spark, base_dir)).distinct()
     staff = tables.employees(spark, base_dir).select("id", "department")
-    return (held.join(staff, "id", "inner")
+    return (joins.inner_join(held, staff, "id")
             .groupBy("skill", "department")
             .agg(F.count(F.lit(1)).alias("employees")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import json, nested, scalars
-from tablewright.operators import aggregates, columns, partitions, windows
+from tablewright.operators import aggregates, columns, windows
 from tablewright.session import run_folder
 from tablewright.sources import readers, schemas, tables, writers
 
@@ -38,12 +38,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``well_formed`` (NULL for a NULL document) and ``amount_ok``.
 
     Fields of a document that is not well formed are NULL, even where the parser could
-    recover a prefix of it. Parsing is the costly step, so a feed stored in too few splits
-    is first spread over all cores.
+    recover a prefix of it.
     """
     doc = json.parse_json("raw_json", schemas.EVENT_DOCUMENT)
-    if not feed.isStreaming:
-        feed = partitions.spread_small_input(feed)
     parsed = feed.withColumn(_DOC, doc).withColumn(
         _WELL_FORMED, json.is_json_object("raw_json", F.col(_DOC)))
 
@@ -69,7 +66,7 @@ def normalize_parsed(parsed: DataFrame, also: Column | None = None) -> DataFrame
     ``amount`` as a double, NULL or missing amounts as 0.0."""
     amount = F.coalesce(F.col("amount_text").cast("double"), F.lit(0.0))
     keep = F.col("amount_ok") if also is None else F.col("amount_ok") & also
-    return columns.keep_where(parsed, keep).withColumn("amount", amount)
+    return columns.derive(columns.keep_where(parsed, keep), amount=amount)
 
 
 def normalize(feed: DataFrame) -> DataFrame:
@@ -86,8 +83,8 @@ def quarantined(feed: DataFrame) -> DataFrame:
 def normalize_to_folders(feed: DataFrame, output_path: str, quarantine_path: str,
                          mode: str = "overwrite") -> None:
     """Write normalised events and quarantined documents (``feed_id``, ``raw_json``) as
-    Parquet folders. The parsed feed is kept in executor memory between the two writes,
-    so each document is parsed once; lost blocks are recomputed from the feed."""
+    Parquet folders. The parsed feed is kept by the executors, on disk if memory is short,
+    between the two writes, so each document is parsed once; lost blocks are recomputed from the feed."""
     parsed = parse_feed(feed).persist()
     try:
         writers.write_parquet(normalize_parsed(parsed).select(*NORMALIZED_COLUMNS),
@@ -98,10 +95,11 @@ def normalize_to_folders(feed: DataFrame, output_path: str, quarantine_path: str
         parsed.unpersist()
 
 
-def normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def normalize_events(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Normalise the raw JSON customer events into a Parquet table, documents with a
-    non-numeric amount going to a quarantine beside it, and return the table."""
-    root = run_folder(spark, "normalize-events")
+    non-numeric amount going to a quarantine beside it, and return the table. Both lie in
+    ``work_dir`` as ``events`` and ``quarantine``, by default a new folder."""
+    root = work_dir or run_folder(spark, "normalize-events")
     normalize_to_folders(tables.json_feed(spark, base_dir), f"{root}/events",
                          f"{root}/quarantine")
     return readers.read_parquet(spark, f"{root}/events", NORMALIZED_SCHEMA)

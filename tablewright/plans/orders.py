@@ -20,11 +20,6 @@ VALIDATED_ORDERS = T.StructType(schemas.WEB_ORDERS.fields
                                 + [T.StructField("reject_reason", T.StringType())])
 
 
-def _money_total(column: str) -> Column:
-    """Exact total of a two-decimal money column, as double (NULL when there is none)."""
-    return F.sum(F.col(column).cast("decimal(38,2)")).cast("double")
-
-
 COUNTRY_ORDERS_SQL = """
 SELECT order_id, customer_id, amount AS amount_inr FROM web_orders
 WHERE country = 'IN' ORDER BY amount_inr DESC NULLS LAST
@@ -147,11 +142,12 @@ def load_validated_orders(orders: DataFrame, clean_path: str, quarantine_path: s
                           quarantine_path, mode)
 
 
-def order_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_validation(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Check the web orders before loading: clean ones go to a clean orders table, the
     others to a quarantine with the first rule they break. Returns both, read back, as
-    every order with its ``reject_reason`` (NULL when clean)."""
-    root = run_folder(spark, "order-validation")
+    every order with its ``reject_reason`` (NULL when clean). The tables lie in
+    ``work_dir`` as ``clean`` and ``quarantine``, by default a new folder."""
+    root = work_dir or run_folder(spark, "order-validation")
     load_validated_orders(tables.web_orders(spark, base_dir), f"{root}/clean",
                           f"{root}/quarantine")
     clean = (readers.read_parquet(spark, f"{root}/clean", schemas.WEB_ORDERS)
@@ -172,7 +168,7 @@ def country_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and total amount per country and size band."""
     return (tables.web_orders(spark, base_dir)
             .groupBy("country", order_size().alias("order_size"))
-            .agg(F.count(F.lit(1)).alias("orders"), _money_total("amount").alias("total_amount")))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount")))
 
 
 ORDERS_WITH_REGION_SQL = """
@@ -207,10 +203,9 @@ def high_value_orders_by_region(spark: SparkSession, base_dir: str,
     one row per customer whatever the skew of the orders.
     """
     orders = high_value(tables.web_orders(spark, base_dir), min_amount)
-    totals = aggregates.totals_through_lookup(
+    return aggregates.totals_through_lookup(
         orders, tables.customer_dim(spark, base_dir), "customer_id", "region", "orders",
-        F.col("amount").cast("decimal(38,2)"), "total_amount")
-    return totals.withColumn("total_amount", F.col("total_amount").cast("double"))
+        F.col("amount"), "total_amount")
 
 
 ORDER_REJECTIONS_BY_COUNTRY_SQL = f"""

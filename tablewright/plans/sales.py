@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import aggregates, joins, ordering, partitions, windows
+from tablewright.functions import scalars
+from tablewright.operators import aggregates, columns, joins, ordering, windows
 from tablewright.sources import tables
 
 SALE_COLUMNS = ["sale_id", "customer_id", "sale_date", "amount"]
@@ -30,7 +31,7 @@ def region_totals(sales: DataFrame, dim: DataFrame) -> DataFrame:
     """Sum of sale amounts per customer region (NULL region: unknown or NULL customer,
     or NULL region in the lookup); regions without sales are absent."""
     per_customer = aggregates.grouped_sum(sales, "customer_id", "amount", "amount")
-    return aggregates.grouped_sum(per_customer.join(dim, "customer_id", "left"), "region",
+    return aggregates.grouped_sum(joins.left_join(per_customer, dim, "customer_id"), "region",
                                   "amount", "total_sales")
 
 
@@ -41,7 +42,7 @@ def period_region_totals(sales: DataFrame, dim: DataFrame, period: Column,
     inside each task, so the lookup join sees one row per customer and period."""
     per_customer = sales.groupBy("customer_id", period.alias(name)).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount"))
-    return (per_customer.join(dim, "customer_id", "left")
+    return (joins.left_join(per_customer, dim, "customer_id")
             .groupBy(name, "region")
             .agg(F.sum("sales").alias("sales"), F.sum("amount").alias("total_sales")))
 
@@ -62,10 +63,8 @@ def keep_best_daily_sale(sales: DataFrame) -> DataFrame:
     """One sale per (customer, date): the highest amount, ties to the smallest sale id.
 
     Identical re-delivered rows collapse to one, and running it again changes nothing.
-    The per-group limit runs before the shuffle, so a table stored in too few splits is
-    first spread over all cores.
     """
-    return windows.dedup_keep_first(partitions.spread_small_input(sales),
+    return windows.dedup_keep_first(sales,
                                     ["customer_id", "sale_date"], best_sale_first())
 
 
@@ -95,9 +94,10 @@ GROUP BY d.region
 
 
 def dedup_sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Region totals after keeping one sale per customer and date."""
-    return region_totals(keep_best_daily_sale(tables.daily_sales(spark, base_dir)),
-                         tables.customer_dim(spark, base_dir))
+    """Region totals after keeping one sale per customer and date, of which only the amount,
+    the highest of the day, matters here."""
+    best = tables.daily_sales(spark, base_dir).groupBy("customer_id", "sale_date").agg(F.max("amount").alias("amount"))
+    return region_totals(best, tables.customer_dim(spark, base_dir))
 
 
 def number_sales_per_day(sales: DataFrame) -> DataFrame:
@@ -370,3 +370,29 @@ def customer_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("sales"),
                  F.sum("amount").alias("total_amount"),
                  F.avg("amount").alias("average_amount")))
+
+
+REGION_GROWTH_SQL = """
+WITH m AS (
+  SELECT d.region, substr(s.sale_date, 1, 7) AS month, CAST(SUM(s.amount) AS BIGINT) AS total_sales
+  FROM daily_sales s LEFT JOIN customer_dim d ON s.customer_id = d.customer_id
+  WHERE regexp_full_match(s.sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(s.sale_date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1, 2)
+SELECT *, LAG(total_sales) OVER w AS previous_total,
+       total_sales - LAG(total_sales) OVER w AS month_over_month_change
+FROM m WINDOW w AS (PARTITION BY region ORDER BY month)
+"""
+
+
+def region_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's sales total per month and its change from the month before that has sales.
+
+    The window runs over the monthly totals, of which there are few, not over the sales.
+    """
+    dated = tables.daily_sales(spark, base_dir).where(scalars.is_iso_date("sale_date"))
+    totals = columns.drop_columns(period_region_totals(
+        dated, tables.customer_dim(spark, base_dir), F.substring("sale_date", 1, 7), "month"), "sales")
+    before = windows.previous_value(totals, "region", ["month"], "total_sales", "previous_total")
+    return windows.change_from_previous(before, "total_sales", "previous_total", "month_over_month_change").select(
+        "region", "month", "total_sales", "previous_total", "month_over_month_change")

@@ -28,13 +28,12 @@ FROM daily_sales s LEFT JOIN customer_dim d ON s.customer_id = d.customer_id
 HOT_KEY_SHARE = 0.01
 
 
-def broadcast_customer_join(spark: SparkSession, base_dir: str,
-                            max_rows: int = joins.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Each sale with its customer's region, the lookup sent to every task when it is
-    proven to hold at most ``max_rows`` rows (else a shuffled join)."""
+def broadcast_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sale with its customer's region, the lookup sent to every task while it is
+    under Spark's size threshold (else a shuffled join)."""
     joined = joins.broadcast_join(tables.daily_sales(spark, base_dir),
                                   tables.customer_dim(spark, base_dir), "customer_id",
-                                  "inner", max_rows)
+                                  "inner")
     return joined.select(*JOINED_COLUMNS)
 
 

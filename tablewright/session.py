@@ -8,7 +8,6 @@ checkpoint folder, ``spark.checkpoint.dir``, which is read from the session.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,19 +24,20 @@ DEFAULT_CONF = {
 }
 
 
-def large_cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+def large_cluster_conf(input_bytes: int, executor_cores: int, executors: int,
+                       max_partitions: int = 100_000) -> dict[str, str]:
     """Settings sized for a batch run over ``input_bytes`` of Parquet on a given cluster.
 
     Scan splits of 256 MiB keep the task count manageable at 100 TB (about 400,000 map
     tasks) while fitting in executor memory. Shuffles start with one partition per GiB of
     input - the shuffled data is usually a fraction of the input once columns are pruned
     and aggregates combined in each task - never fewer than three waves of the cluster's
-    cores and never more than 100,000, since the driver tracks every map output of every
+    cores and never more than ``max_partitions``, since the driver tracks every map output of every
     partition. Adaptive execution then merges small partitions towards 256 MiB and splits
     skewed join partitions over 1 GiB.
     """
     cores = max(1, executor_cores * executors)
-    partitions = min(100_000, max(3 * cores, input_bytes // 1024 ** 3))
+    partitions = min(max_partitions, max(3 * cores, input_bytes // 1024 ** 3))
     return {
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
         "spark.sql.shuffle.partitions": str(int(partitions)),
@@ -71,23 +71,11 @@ def build_session(app_name: str = "tablewright", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs, from ``spark.checkpoint.dir``.
-
-    On a cluster the folder must be configured, since a machine-local folder would be lost
-    with its executor. In local mode, where every task shares one machine, an unset folder
-    is replaced by a fresh temporary one, which is then recorded on the session.
-    """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tablewright-ckpt-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    # setCheckpointDir adds a random child folder; keep the root we created.
-    return root
+    """The folder shared by the cluster for checkpoints and job outputs, ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder shared by the cluster")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -98,3 +86,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a raw table stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """The same table for a stream, which reads a file and a folder of part files alike.
+
+    Spark's file stream takes a plain path for a folder of files; braces make it a pattern.
+    """
+    return os.path.join(base_dir, f"{{{name}}}.parquet")

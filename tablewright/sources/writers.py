@@ -12,9 +12,6 @@ when it exists. On top of Spark's behaviour these writers
 
 from __future__ import annotations
 
-import posixpath
-from urllib.parse import urlsplit
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,19 +36,28 @@ def _check_mode(mode: str) -> str:
     return mode
 
 
-def _norm(path: str) -> str:
-    """A path as ``scheme://host/clean/path``; plain and ``file:`` paths share one form."""
-    parts = urlsplit(path)
-    scheme = parts.scheme if parts.scheme not in ("", "file") else "file"
-    clean = posixpath.normpath("/" + parts.path.lstrip("/"))
-    return f"{scheme}://{parts.netloc}{clean}"
+def _source_folders(df: DataFrame) -> list[str]:
+    """Full paths of the files and folders that a plan reads, persisted or not."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaves.apply(i).relation() for i in range(leaves.size())
+                 if leaves.apply(i).getClass().getSimpleName() == "LogicalRelation"]
+    roots = [r.location().rootPaths() for r in relations if r.getClass().getSimpleName() == "HadoopFsRelation"]
+    return [paths.apply(i).toUri().getPath() for paths in roots for i in range(paths.size())]
 
 
 def _guard_self_overwrite(df: DataFrame, path: str) -> None:
-    target = _norm(path)
-    for f in df.inputFiles():
-        source = _norm(f)
-        if source == target or source.startswith(target.rstrip("/") + "/"):
+    """Refuse if the folder holds, or is part of, what the batch reads.
+
+    Hadoop completes the path the way the write will, so relative paths, spaces and missing
+    schemes compare alike. Equal paths in different stores are refused as well.
+    """
+    spark = df.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    own = store.makeQualified(target).toUri().getPath().rstrip("/") + "/"
+    for source in _source_folders(df):
+        source = source.rstrip("/") + "/"
+        if source.startswith(own) or own.startswith(source):
             raise SelfOverwriteError(f"batch reads from {path}, which it would overwrite")
 
 

@@ -13,19 +13,17 @@ from pyspark.sql import types as T
 
 from tablewright.operators import columns
 from tablewright.plans import events as batch_events
-from tablewright.session import run_folder
+from tablewright.session import run_folder, stream_path
 from tablewright.sources import schemas
 from tablewright.streaming.feeds import (batch_folder, latest_rows, read_stream, run_to_end,
                                         write_batches)
 
-FEED_FILE = "json_feed.parquet"
-
 WINDOW_COLUMNS = ["city", "window_start", "window_end", "events", "total_amount"]
 
 NORMALIZED_SCHEMA = batch_events.NORMALIZED_SCHEMA
 
 
-def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = FEED_FILE,
+def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The event feed files in ``folder`` as a stream."""
     return read_stream(spark, folder, schemas.JSON_FEED, file_glob, max_files_per_trigger)
@@ -156,51 +154,52 @@ def feed_dedup_stream(feed: DataFrame, output: str, checkpoint: str):
     return write_batches(seen, checkpoint, handle, output_mode="update")
 
 
-def _run_paths(spark: SparkSession, job: str) -> dict[str, str]:
-    root = run_folder(spark, job)
+def _run_paths(spark: SparkSession, job: str, work_dir: str | None) -> dict[str, str]:
+    """Output and checkpoint folders of a job: under ``work_dir``, where a later run goes on, or new."""
+    root = work_dir or run_folder(spark, job)
     return {name: f"{root}/{name}" for name in
             ("output", "quarantine", "late", "checkpoint")}
 
 
-def stream_normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_normalize_events(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Normalise the event feed as a stream and return the normalised table it wrote."""
-    p = _run_paths(spark, "stream-normalize-events")
-    run_to_end(normalize_stream(feed_stream(spark, base_dir), p["output"], p["quarantine"],
+    p = _run_paths(spark, "stream-normalize-events", work_dir)
+    run_to_end(normalize_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["quarantine"],
                                 p["checkpoint"]))
     return read_normalized(spark, p["output"])
 
 
-def stream_event_city_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_event_city_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hourly event counts and amounts per city over the event stream, late events
     included in their own hour."""
-    p = _run_paths(spark, "stream-city-windows")
-    run_to_end(city_windows_stream(feed_stream(spark, base_dir), p["output"], p["checkpoint"]))
+    p = _run_paths(spark, "stream-city-windows", work_dir)
+    run_to_end(city_windows_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["checkpoint"]))
     return read_city_windows(spark, p["output"])
 
 
-def stream_watermarked_city_windows(spark: SparkSession, base_dir: str,
-                                    lateness: str = "1 hour") -> DataFrame:
+def stream_watermarked_city_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                   lateness: str = "1 hour") -> DataFrame:
     """Hourly city totals closed after ``lateness``; later events are dropped."""
-    p = _run_paths(spark, "stream-watermarked-city-windows")
-    run_to_end(watermarked_city_windows_stream(feed_stream(spark, base_dir), p["output"],
+    p = _run_paths(spark, "stream-watermarked-city-windows", work_dir)
+    run_to_end(watermarked_city_windows_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"],
                                                p["checkpoint"], lateness))
     return spark.read.parquet(p["output"]).select(*WINDOW_COLUMNS)
 
 
-def stream_late_event_split(spark: SparkSession, base_dir: str,
-                            lateness: str = "1 hour") -> DataFrame:
+def stream_late_event_split(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                   lateness: str = "1 hour") -> DataFrame:
     """Every arriving event marked late or not; late ones also written aside."""
-    p = _run_paths(spark, "stream-late-split")
-    run_to_end(late_split_stream(feed_stream(spark, base_dir), p["output"], p["late"],
+    p = _run_paths(spark, "stream-late-split", work_dir)
+    run_to_end(late_split_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["late"],
                                  p["checkpoint"], lateness))
     return spark.read.parquet(p["output"]).select("feed_id", "received_at", "event_time",
                                                   "is_late")
 
 
-def stream_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_feed_dedup(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """The event stream without re-sent documents, each text passed once."""
-    p = _run_paths(spark, "stream-feed-dedup")
-    run_to_end(feed_dedup_stream(feed_stream(spark, base_dir), p["output"], p["checkpoint"]))
+    p = _run_paths(spark, "stream-feed-dedup", work_dir)
+    run_to_end(feed_dedup_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["checkpoint"]))
     return spark.read.schema(_FIRST_SCHEMA).parquet(p["output"]).select(*_FIRST_SCHEMA.names)
 
 

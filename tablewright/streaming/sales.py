@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import aggregates
-from tablewright.session import run_folder
+from tablewright.session import run_folder, stream_path
 from tablewright.sources import readers, schemas, tables
 from tablewright.streaming.feeds import (batch_folder, latest_rows, read_stream, run_to_end,
                                         write_batches)
 
-SALES_FILE = "daily_sales.parquet"
 
-
-def sales_stream(spark: SparkSession, folder: str, file_glob: str | None = SALES_FILE,
+def sales_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The sales feed files in ``folder`` as a stream under the declared schema."""
     return read_stream(spark, folder, schemas.DAILY_SALES, file_glob, max_files_per_trigger)
@@ -60,18 +58,18 @@ def read_region_totals(spark: SparkSession, changelog: str, dim: DataFrame,
                                   "amount", "total_sales")
 
 
-def stream_sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_sales_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the sales feed into a Parquet folder and return the folder's rows."""
-    root = run_folder(spark, "stream-sales-ingest")
-    run_to_end(ingest_stream(sales_stream(spark, base_dir), f"{root}/output",
+    root = work_dir or run_folder(spark, "stream-sales-ingest")
+    run_to_end(ingest_stream(sales_stream(spark, stream_path(base_dir, "daily_sales")), f"{root}/output",
                              f"{root}/checkpoint"))
     return readers.read_parquet(spark, f"{root}/output", schemas.DAILY_SALES)
 
 
-def stream_region_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_region_totals(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running sales totals per region after the whole sales feed has streamed."""
-    root = run_folder(spark, "stream-region-totals")
-    run_to_end(region_totals_stream(sales_stream(spark, base_dir), f"{root}/output",
+    root = work_dir or run_folder(spark, "stream-region-totals")
+    run_to_end(region_totals_stream(sales_stream(spark, stream_path(base_dir, "daily_sales")), f"{root}/output",
                                     f"{root}/checkpoint"))
     return read_region_totals(spark, f"{root}/output", tables.customer_dim(spark, base_dir))
 

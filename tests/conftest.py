@@ -15,11 +15,8 @@ RAW_TABLES = ("daily_sales", "web_orders", "customer_dim", "employees", "employe
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tablewright-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tw-ckpt-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    session = build_session("tablewright-tests", master="local[4]", shuffle_partitions=8,
+                            conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tw-ckpt-")})
     yield session
     session.stop()
 

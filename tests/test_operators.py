@@ -2,6 +2,7 @@
 with their plain counterparts or a brute-force answer."""
 
 import collections
+import os
 import random
 
 import pytest
@@ -40,34 +41,37 @@ def test_band_boundaries(spark):
 
 
 def test_iso_date_and_country_checks(spark):
-    dates = ["2024-02-29", "2023-02-29", "2023-02-30", "2024-13-01", "2024/01/05", "05-01-2024", "", "2024-1-05"]
+    dates = ["2024-02-29", "2023-02-29", "2023-02-30", "2024-13-01", "2024/01/05", "05-01-2024", "", "2024-1-05",
+             "2024-01-05\n"]
     df = spark.createDataFrame([(d,) for d in dates], "d string")
     assert [r.ok for r in df.select(scalars.is_iso_date("d").alias("ok")).collect()] == [
-        True, False, False, False, False, False, False, False]
-    codes = spark.createDataFrame([("IN",), ("in",), (" IN",), ("IND",), ("u.s.",)], "c string")
+        True, False, False, False, False, False, False, False, False]
+    codes = spark.createDataFrame([("IN",), ("in",), (" IN",), ("IND",), ("u.s.",), ("IN\n",)], "c string")
     assert [r.ok for r in codes.select(scalars.is_country_code("c").alias("ok")).collect()] == [
-        True, False, False, False, False]
+        True, False, False, False, False, False]
+    times = spark.createDataFrame([("2024-01-05T10:00:00Z",), ("2024-01-05T10:00:00+05:30",), ("",)], "t string")
+    assert [r.ok for r in times.select(scalars.utc_timestamp("t").isNotNull().alias("ok")).collect()] == [True, False, False]
 
 
 def test_json_checks(spark):
     # Made-up documents for the test, most of them deliberately broken.
     docs = ['{"a":1}', ' {"a":1} ', '{"a":', '{"a":1', '[1,2]', '', '{"a":1} x', None, '"text"',
             '{"a":1} {"b":2}', '{"a":1}{"b":2}', '{"a":1} x}', "{'a':1}", '{"a":NaN}',
-            '{"s":"} {"}', '{}']
+            '{"s":"} {"}', '{}', '{"a":1}]', '{"a":1}] junk', '{"a":1}, "b":2']
     df = spark.createDataFrame([(d,) for d in docs], "d string")
     got = [r.ok for r in df.select(json.is_json_object("d").alias("ok")).collect()]
     assert got == [True, True, False, False, False, False, False, None, False,
-                   False, False, False, False, False, True, True]
+                   False, False, False, False, False, True, True, False, False, False]
     shape = schemas.EVENT_DOCUMENT
     tricky = docs + ["{'customer_id':'x'}", '{"amount":NaN}', '{"profile":{"age":"3"}}']
     df = spark.createDataFrame([(d,) for d in tricky], "d string")
     both = df.select(json.is_json_object("d").alias("plain"),
                      json.is_json_object("d", json.parse_json("d", shape)).alias("after_parse"))
     assert all(r.plain == r.after_parse for r in both.collect())
-    nums = ["1", "-2.50", "+3e5", "1.5E-2", "", "n/a", "1.", ".5", "1,5", " 1"]
+    nums = ["1", "-2.50", "+3e5", "1.5E-2", "", "n/a", "1.", ".5", "1,5", " 1", "100\n"]
     df = spark.createDataFrame([(n,) for n in nums], "n string")
     assert [r.ok for r in df.select(json.is_decimal_text("n").alias("ok")).collect()] == [
-        True, True, True, True, False, False, False, False, False, False]
+        True, True, True, True, False, False, False, False, False, False, False]
 
 
 def test_parse_keeps_good_fields_of_mistyped_documents(spark):
@@ -223,13 +227,20 @@ def test_append_refuses_another_schema(spark, scratch):
     assert spark.read.parquet(f"{scratch}/p").count() == 1
 
 
-def test_self_overwrite_refused_without_loss(spark, scratch):
-    path = f"{scratch}/p"
-    writers.write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string"), path)
-    same = spark.read.parquet(path)
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+@pytest.mark.parametrize("form", ["plain", "relative", "space", "persisted", "scheme", "part"])
+def test_self_overwrite_refused_without_loss(spark, scratch, fmt, form):
+    path = f"{scratch}/a table" if form == "space" else f"{scratch}/table"
+    write = writers.write_parquet if fmt == "parquet" else writers.write_csv
+    write(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string"), f"{path}/part=1" if form == "part" else path)
+    same = spark.read.option("header", "true").format(fmt).load(path)
+    if form == "persisted":
+        same = same.persist()
+        same.count()
+    target = {"relative": os.path.relpath(path), "scheme": f"file://{path}", "part": f"{path}/part=1"}.get(form, path)
     with pytest.raises(writers.SelfOverwriteError):
-        writers.write_parquet(same.filter("id = 1"), path, "overwrite")
-    assert spark.read.parquet(path).count() == 2
+        write(same.filter("id = 1"), target, "overwrite")
+    assert spark.read.option("header", "true").format(fmt).load(path).count() == 2
 
 
 def test_json_reader_needs_multiline_for_arrays(spark, scratch):
@@ -239,22 +250,6 @@ def test_json_reader_needs_multiline_for_arrays(spark, scratch):
     assert sorted(map(tuple, back.collect())) == [(1, "a", None, None), (2, None, None, None)]
 
 
-def test_modulo_bucket(spark):
-    df = spark.range(-3, 4).select(scalars.modulo_bucket("id", 3).alias("b"))
-    assert [r.b for r in df.collect()] == [0, -2, -1, 0, 1, 2, 0]
-    with pytest.raises(ValueError):
-        scalars.modulo_bucket("id", 0)
-
-
-def test_fits_broadcast_is_a_bounded_check(spark):
-    df = spark.range(0, 1000, numPartitions=4)
-    assert joins.fits_broadcast(df, 1000)
-    assert not joins.fits_broadcast(df, 999)
-    assert not joins.fits_broadcast(df, 1000, max_partitions=3)
-    w = Window.orderBy("id")
-    assert df.select(F.row_number().over(w)).count() == 1000
-
-
 def test_large_cluster_conf_bounds_shuffle_partitions():
     from tablewright.session import large_cluster_conf
     big = large_cluster_conf(100 * 1024 ** 4, executor_cores=8, executors=1000)
@@ -278,19 +273,12 @@ def test_projection_helpers(spark):
     assert columns.project(df, "id", label="name").columns == ["id", "label"]
     assert columns.derive(df, twice=F.col("id") * 2).columns == ["id", "name", "v", "twice"]
     filled = {r.id: r.v for r in columns.fill_nulls(df, {"v": 0.0}).collect()}
-    assert filled == {1: 0.0, 2: 2.5, 3: 0.0}
+    assert filled[1] == 0.0 and filled[2] == 2.5 and filled[3] != filled[3]
     assert [r.id for r in columns.drop_null_rows(df, ["name"]).collect()] == [1, 3]
     assert [r.id for r in ordering.sort_desc(df, "v", [F.col("id")]).collect()] == [3, 2, 1]
     assert [r.id for r in ordering.first_rows(df, [F.col("id").desc()], 2).collect()] == [3, 2]
 
 
-def test_casts_strict_and_lenient(spark):
-    df = spark.createDataFrame([("1.5",), ("n/a",)], "a string")
-    assert [r.a for r in scalars.cast_columns(df, {"a": "double"}, strict=False).collect()] == [1.5, None]
-    with pytest.raises(Exception):
-        scalars.cast_columns(df, {"a": "double"}).collect()
-
-
 def test_grouped_sum_exact_decimal(spark):
     df = spark.createDataFrame([("x", 0.1)] * 10 + [("y", None)], "k string, v double")
     got = {r.k: r.total for r in aggregates.grouped_sum(df, "k", "v", "total", scale=2).collect()}
@@ -351,3 +339,22 @@ def test_totals_through_lookup(spark):
     got = {r.region: (r.n, r.total) for r in aggregates.totals_through_lookup(
         facts, dim, "customer_id", "region", "n", F.col("amount"), "total").collect()}
     assert got == {"East": (4, 13), "West": (1, None), None: (2, 5)}
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("ranges", [1, 7, 40])
+def test_balanced_windows_without_exchange_reuse(spark, reuse, ranges):
+    sales = _skewed_sales(spark)
+    order = [F.col("sale_date").asc_nulls_first(), F.col("sale_id").asc()]
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = windows.previous_value_balanced(sales, "customer_id", order, "amount", "before", ranges)
+        want = windows.previous_value(sales, "customer_id", order, "amount", "before")
+        assert bag(got.collect()) == bag(want.select(*got.columns).collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_shares_below_the_sketch_are_refused(spark):
+    with pytest.raises(ValueError):
+        sketches.heavy_hitters(spark.range(5), "id", 1e-4)

@@ -35,7 +35,7 @@ def test_broadcast_only_behind_the_size_check(spark, sf):
     assert "BroadcastHashJoin" in small
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = _plan(skew.broadcast_customer_join(spark, sf, max_rows=10))
+        big = _plan(skew.broadcast_customer_join(spark, sf))
         assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -95,3 +95,12 @@ def test_top_customers_rank_before_the_region_shuffle(spark, sf):
     shuffle = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(region" in line]
     assert partial and shuffle and partial[0] > shuffle[0]
     assert "partial_sum(amount" in plan
+
+
+def test_best_sale_per_day_needs_no_window(spark, sf):
+    assert "Window" not in _plan(sales.dedup_sales_by_region(spark, sf))
+
+
+def test_tag_totals_parse_each_document_once(spark, sf):
+    plan = events.event_tag_totals(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(customer_id") == 1

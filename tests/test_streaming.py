@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -192,3 +193,17 @@ def test_reads_from_a_snapshot_equal_full_reads(spark, scratch):
                          previous=f"{scratch}/snap1")
     assert bag(stream_events.read_city_windows(spark, log, f"{scratch}/snap2").collect()) == bag(
         full.collect())
+
+
+@pytest.mark.parametrize("job,table", [
+    (stream_events.stream_normalize_events, "json_feed"), (stream_events.stream_event_city_windows, "json_feed"),
+    (stream_events.stream_watermarked_city_windows, "json_feed"), (stream_events.stream_late_event_split, "json_feed"),
+    (stream_events.stream_feed_dedup, "json_feed"), (stream_sales.stream_sales_ingest, "daily_sales"),
+    (stream_sales.stream_region_totals, "daily_sales")])
+def test_stored_jobs_read_folders_and_go_on(spark, sf, scratch, job, table):
+    """A table of part files gives the rows of a single file, and a second run adds nothing."""
+    for name in {table, "customer_dim"}:
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    want = bag(job(spark, sf).collect())
+    assert want and bag(job(spark, scratch, f"{scratch}/work").collect()) == want
+    assert bag(job(spark, scratch, f"{scratch}/work").collect()) == want
