@@ -21,6 +21,7 @@ MIN_SIMILARITY = 0.8
 BANDS, ROWS = 4, 2  # finds 98 % of the pairs at a similarity of 0.8, and more above
 PARAGRAPH_WORDS = 8
 PASSAGE_WORDS = 20
+BAND_NAMES = [f"band{i}" for i in range(BANDS)]
 
 MULTIPLIERS = np.random.default_rng(0).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -59,13 +60,18 @@ def min_hashes(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> np.n
     return bands.view(np.int64)
 
 
-def paragraphs(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def paragraphs(docs: DataFrame, what: str) -> DataFrame:
     """All paragraphs of at least ``PARAGRAPH_WORDS`` words of the whole texts.
 
-    Returns ``content`` (a hash of the words) and either ``text``, or ``doc_id``, ``start`` and ``words`` (in
-    words of the document) and the bands.
+    Returns ``content`` (a hash of the words) and what is asked for: the ``text``, the ``place``
+    (``doc_id``, ``start`` and ``words``, counted in words of the document), or the ``bands``.
     """
-    names = ["content", "text"] if with_text else ["content", "doc_id", "start", "words", *(f"band{i}" for i in range(BANDS))]
+    names = ["content", *{"text": ["text"], "place": ["doc_id", "start", "words"], "bands": BAND_NAMES}[what]]
+
+    def column(pieces: tuple) -> pa.Array:
+        if isinstance(pieces[0], list):
+            return pa.array([x for own in pieces for x in own], pa.binary() if what == "text" else pa.int64())
+        return pa.array(np.concatenate(pieces).astype(np.int64))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,16 +85,11 @@ def paragraphs(docs: DataFrame, with_text: bool = False) -> DataFrame:
                     continue
                 parts = [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 content = np.fromiter(map(xxh64_intdigest, parts), np.uint64, len(parts)).view(np.int64)
-                found.append((content, parts) if with_text else
-                             (content, [doc_id] * len(parts), starts, ends - starts, *min_hashes(words, starts, ends).T))
-            if found and with_text:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([c for c, _ in found])),
-                                                  pa.array([p for _, parts in found for p in parts], pa.binary())], names)
-            elif found:
-                ids = pa.array([i for _, own, *_ in found for i in own], pa.int64())
-                content, _, *rest = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(content)), ids, *(
-                    pa.array(np.concatenate(column).astype(np.int64)) for column in rest)], names)
+                found.append((content, parts) if what == "text" else
+                             (content, [doc_id] * len(parts), starts, ends - starts) if what == "place" else
+                             (content, *min_hashes(words, starts, ends).T))
+            if found:
+                yield pa.RecordBatch.from_arrays([column(c) for c in zip(*found, strict=True)], names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {'binary' if n == 'text' else 'long'}" for n in names))
 
@@ -115,16 +116,15 @@ def alike_paragraphs(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     compared with the one before it and with the first, so that the number of pairs grows
     with the number of paragraphs, however many are alike.
     """
-    bands = [f"band{i}" for i in range(BANDS)]
-    distinct = paragraphs(docs).groupBy("content").agg(*(F.min(b).alias(b) for b in bands))
+    distinct = paragraphs(docs, "bands").groupBy("content").agg(*(F.min(b).alias(b) for b in BAND_NAMES))
     shared = Window.partitionBy("band").orderBy("content")
-    met = (distinct.select("content", F.posexplode(F.array(*bands)).alias("number", "band"))
+    met = (distinct.select("content", F.posexplode(F.array(*BAND_NAMES)).alias("number", "band"))
            .select("content", F.col("band").bitwiseXOR(F.col("number")).alias("band"))
            .select("content", F.lag("content").over(shared).alias("before"), F.first("content").over(shared).alias("first"))
            .select("content", F.explode(F.array("before", "first")).alias("other"))
            .where("other != content").distinct().checkpoint())
     needed = met.select("content").union(met.select("other")).distinct()
-    texts = (paragraphs(docs, with_text=True).join(needed, "content", "left_semi")
+    texts = (paragraphs(docs, "text").join(needed, "content", "left_semi")
              .groupBy("content").agg(F.min("text").alias("text")).checkpoint())
     return (met.join(texts, "content").withColumnRenamed("text", "one")
             .join(texts.select(F.col("content").alias("other"), F.col("text").alias("two")), "other")
@@ -141,7 +141,7 @@ def repeated(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_words:
     paragraphs. Rows with a NULL ``doc_id`` are compared, and are removed if the group has an id.
     """
     groups = connected_components(alike_paragraphs(docs, min_similarity)).checkpoint()
-    places = paragraphs(docs).select("content", "doc_id", "start", "words")
+    places = paragraphs(docs, "place")
     counts = (places.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
               .join(groups, F.col("content") == F.col("node"), "left")
               .where("copies > 1 OR node IS NOT NULL")
