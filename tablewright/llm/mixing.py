@@ -56,11 +56,12 @@ def tempered_shares(docs: DataFrame, power: float = 0.5, cycle: int = CYCLE) ->
     return {n: max(1, round(cycle * w / math.fsum(weights.values()))) for n, w in weights.items()}
 
 
-def scheduled(docs: DataFrame, shares: dict[str | None, int], block_chars: int = BLOCK_CHARS) -> DataFrame:
+def scheduled(docs: DataFrame, shares: dict[str | None, int], block_chars: int = BLOCK_CHARS,
+              keep: str = "*") -> DataFrame:
     """Give every document its block and the slot in which that block is read.
 
-    Reads ``doc_id``, ``source`` and ``text``. Returns ``row`` (a struct of all columns),
-    ``chars``, ``block`` (counted in each source), ``release``, ``deadline``, ``slot`` and
+    Reads ``doc_id``, ``source`` and ``text``. Returns ``row`` (a struct of all columns,
+    or of the one in ``keep``), ``source``, ``chars``, ``block`` (counted in each source), ``release``, ``deadline``, ``slot`` and
     ``offset`` (the source's characters before the document). Documents of a source follow
     each other in a fixed random order and fill blocks of ``block_chars`` characters; one that is
     longer takes the place of several blocks. NULL is a source like others; NULL and empty
@@ -69,7 +70,7 @@ def scheduled(docs: DataFrame, shares: dict[str | None, int], block_chars: int =
 
     Sources are summed up in parts, so that one source with most of the rows loads no task.
     """
-    rows = (docs.select(F.struct("*").alias("row"), "source", "doc_id",
+    rows = (docs.select(F.struct(keep).alias("row"), "source", "doc_id",
                         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"),
                         F.xxhash64("doc_id", "text").alias("shuffled"))
             .withColumn("part", F.shiftright("shuffled", 64 - SPLIT_BITS)))
@@ -88,7 +89,7 @@ def scheduled(docs: DataFrame, shares: dict[str | None, int], block_chars: int =
                  F.array(*map(F.lit, slots)).alias("slots")) for name, slots in plan.items()))))
     cycle = sum(map(len, plan.values()))
     return (placed.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")), "left")
-            .select("row", "chars", "block",
+            .select("row", "source", "chars", "block",
                     F.expr(f"(block * {cycle}) div share").alias("release"),
                     F.expr(f"((block + 1) * {cycle} + share - 1) div share").alias("deadline"),
                     F.expr(f"(block div share) * {cycle} + slots[cast(block % share AS INT)]").alias("slot"), "offset"))
@@ -107,5 +108,5 @@ def mixed(docs: DataFrame, shares: dict[str | None, int], block_chars: int = BLO
 def mixing_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each document of the whole table is read, with sources weighted by the root of their size."""
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "source", "text")
-    return (scheduled(docs, tempered_shares(docs))
-            .select("row.doc_id", "row.source", "chars", "block", "release", "deadline", "slot", "offset"))
+    return (scheduled(docs, tempered_shares(docs), keep="doc_id")
+            .select("row.doc_id", "source", "chars", "block", "release", "deadline", "slot", "offset"))
