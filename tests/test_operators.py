@@ -7,7 +7,6 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tablewright.functions import json, scalars
 from tablewright.operators import aggregates, joins, partitions, sketches, windows
