@@ -28,6 +28,11 @@ NORMALIZED_SCHEMA = T.StructType([
     T.StructField("tags", T.ArrayType(T.StringType())),
 ])
 
+# The written feed: events and quarantined documents in one table with a folder for each.
+STORED_SCHEMA = T.StructType([*NORMALIZED_SCHEMA.fields, T.StructField("raw_json", T.StringType()),
+                              T.StructField("outcome", T.StringType())])
+EVENT, QUARANTINED = "event", "quarantined"
+
 _DOC = "_tw_doc"
 _WELL_FORMED = "_tw_well_formed"
 
@@ -80,29 +85,42 @@ def quarantined(feed: DataFrame) -> DataFrame:
     return columns.keep_where(parse_feed(feed), ~F.col("amount_ok")).select("feed_id", "raw_json")
 
 
-def normalize_to_folders(feed: DataFrame, output_path: str, quarantine_path: str,
-                         mode: str = "overwrite") -> None:
-    """Write normalised events and quarantined documents (``feed_id``, ``raw_json``) as
-    Parquet folders. The parsed feed is kept by the executors, on disk if memory is short,
-    between the two writes, so each document is parsed once; lost blocks are recomputed from the feed."""
-    parsed = parse_feed(feed).persist()
-    try:
-        writers.write_parquet(normalize_parsed(parsed).select(*NORMALIZED_COLUMNS),
-                              output_path, mode)
-        writers.write_parquet(columns.keep_where(parsed, ~F.col("amount_ok"))
-                              .select("feed_id", "raw_json"), quarantine_path, mode)
-    finally:
-        parsed.unpersist()
+def sorted_out(feed: DataFrame) -> DataFrame:
+    """Every row of the feed under ``STORED_SCHEMA``: an event with its normalised fields, or a
+    quarantined document with its id and text."""
+    ok = F.col("amount_ok")
+    amount = F.coalesce(F.col("amount_text").cast("double"), F.lit(0.0))
+    fields = {c: F.col(c) for c in ("customer_id", "city", "age")} | {"amount": amount, "tags": F.col("tags")}
+    return parse_feed(feed).select(
+        "feed_id", *(F.when(ok, value).alias(name) for name, value in fields.items()),
+        F.when(~ok, F.col("raw_json")).alias("raw_json"),
+        F.when(ok, F.lit(EVENT)).otherwise(F.lit(QUARANTINED)).alias("outcome"))
+
+
+def write_sorted_out(feed: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write normalised events to ``outcome=event`` and documents with a non-numeric amount to
+    ``outcome=quarantined`` below ``path``, in one pass over the feed."""
+    writers.write_parquet(sorted_out(feed), path, mode, partition_by="outcome")
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The normalised events written below ``path``."""
+    return readers.read_parquet(spark, path, STORED_SCHEMA).where(F.col("outcome") == EVENT).select(*NORMALIZED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """``feed_id`` and ``raw_json`` of the documents quarantined below ``path``."""
+    return readers.read_parquet(spark, path, STORED_SCHEMA).where(
+        F.col("outcome") == QUARANTINED).select("feed_id", "raw_json")
 
 
 def normalize_events(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Normalise the raw JSON customer events into a Parquet table, documents with a
     non-numeric amount going to a quarantine beside it, and return the table. Both lie in
-    ``work_dir`` as ``events`` and ``quarantine``, by default a new folder."""
-    root = work_dir or run_folder(spark, "normalize-events")
-    normalize_to_folders(tables.json_feed(spark, base_dir), f"{root}/events",
-                         f"{root}/quarantine")
-    return readers.read_parquet(spark, f"{root}/events", NORMALIZED_SCHEMA)
+    ``work_dir/events`` (see ``write_sorted_out``), by default in a new folder."""
+    path = f"{work_dir or run_folder(spark, 'normalize-events')}/events"
+    write_sorted_out(tables.json_feed(spark, base_dir), path)
+    return read_events(spark, path)
 
 
 # Expected-result SQL shared by the event jobs: the feed parsed the way ``parse_feed`` does.

@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import scalars
-from tablewright.operators import aggregates, columns, joins, ordering
+from tablewright.operators import aggregates, columns, joins, ordering, windows
 from tablewright.session import run_folder
 from tablewright.sources import lookup, readers, schemas, tables, writers
 
 ORDER_COLUMNS = ["order_id", "customer_id", "country", "amount", "order_date"]
-VALIDATED_ORDERS = T.StructType(schemas.WEB_ORDERS.fields
-                                + [T.StructField("reject_reason", T.StringType())])
+VALIDATED_ORDERS = T.StructType([*schemas.WEB_ORDERS.fields, T.StructField("reject_reason", T.StringType()),
+                                 T.StructField("outcome", T.StringType())])
+ORDER_TABLE = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("order_size", T.StringType()),
+])
 
 
 COUNTRY_ORDERS_SQL = """
@@ -131,29 +140,60 @@ FROM web_orders
 """
 
 
-def load_validated_orders(orders: DataFrame, clean_path: str, quarantine_path: str,
-                          mode: str = "overwrite") -> None:
-    """Write clean orders to ``clean_path`` and rejected ones, with their reason, to
-    ``quarantine_path`` (both Parquet)."""
-    checked = validate_orders(orders)
-    writers.write_parquet(checked.filter(F.col("reject_reason").isNull())
-                          .select(*ORDER_COLUMNS), clean_path, mode)
-    writers.write_parquet(checked.filter(F.col("reject_reason").isNotNull()),
-                          quarantine_path, mode)
+def outcome() -> Column:
+    """The folder an order belongs in: ``clean``, or ``rejected`` if it has a reason."""
+    return F.when(F.col("reject_reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
+
+
+def load_validated_orders(orders: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write clean orders to ``outcome=clean`` and rejected ones, with their reason, to
+    ``outcome=rejected`` below ``path``, in one pass over the orders."""
+    writers.write_parquet(validate_orders(orders).withColumn("outcome", outcome()), path, mode, partition_by="outcome")
 
 
 def order_validation(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Check the web orders before loading: clean ones go to a clean orders table, the
     others to a quarantine with the first rule they break. Returns both, read back, as
-    every order with its ``reject_reason`` (NULL when clean). The tables lie in
-    ``work_dir`` as ``clean`` and ``quarantine``, by default a new folder."""
-    root = work_dir or run_folder(spark, "order-validation")
-    load_validated_orders(tables.web_orders(spark, base_dir), f"{root}/clean",
-                          f"{root}/quarantine")
-    clean = (readers.read_parquet(spark, f"{root}/clean", schemas.WEB_ORDERS)
-             .withColumn("reject_reason", F.lit(None).cast("string")))
-    rejected = readers.read_parquet(spark, f"{root}/quarantine", VALIDATED_ORDERS)
-    return clean.unionByName(rejected)
+    every order with its ``reject_reason`` (NULL when clean). Both lie in ``work_dir/orders``
+    (see ``load_validated_orders``), by default in a new folder."""
+    path = f"{work_dir or run_folder(spark, 'order-validation')}/orders"
+    load_validated_orders(tables.web_orders(spark, base_dir), path)
+    return columns.drop_columns(readers.read_parquet(spark, path, VALIDATED_ORDERS), "outcome")
+
+
+LOAD_WEB_ORDERS_SQL = f"""
+WITH v AS ({ORDER_VALIDATION_SQL}),
+o AS (SELECT DISTINCT * FROM v WHERE reject_reason IS NULL)
+SELECT o.order_id, o.customer_id, d.region, o.country, CAST(o.order_date AS DATE) AS order_date, o.amount,
+       CASE WHEN o.amount < 100 THEN 'small' WHEN o.amount < 300 THEN 'medium' ELSE 'large' END AS order_size
+FROM o LEFT JOIN customer_dim d ON o.customer_id = d.customer_id
+"""
+
+
+def typed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order id once: typed, with its size band and its customer's region, and with
+    ``delivered_date`` (the date as it came), ``reject_reason`` and ``outcome``.
+
+    Among the copies of an order a valid one wins, so no id is both clean and rejected.
+    """
+    by_rest = [F.col(c).asc() for c in ("customer_id", "country", "amount", "order_date")]
+    once = windows.dedup_keep_first(validate_orders(orders), "order_id",
+                                    [F.col("reject_reason").asc_nulls_first(), *by_rest])
+    placed = joins.broadcast_join(once, customers, "customer_id", "left")
+    typed = columns.derive(placed, delivered_date=F.col("order_date"), order_size=order_size(), outcome=outcome(),
+                           order_date=F.try_to_date("order_date", "yyyy-MM-dd"))
+    return typed.select(*ORDER_TABLE.names, "delivered_date", "reject_reason", "outcome")
+
+
+def load_web_orders(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the delivered web orders into a typed order table, each valid order once, and return
+    the table. It replaces the previous load as ``outcome=clean`` in ``work_dir/orders``, by
+    default in a new folder; rejected orders lie beside it with their reason."""
+    path = f"{work_dir or run_folder(spark, 'web-orders')}/orders"
+    writers.write_parquet(typed_orders(tables.web_orders(spark, base_dir), tables.customer_dim(spark, base_dir)),
+                          path, "overwrite", partition_by="outcome")
+    stored = readers.read_parquet(spark, path, T.StructType([*ORDER_TABLE.fields, VALIDATED_ORDERS["outcome"]]))
+    return columns.drop_columns(columns.filter_equals(stored, "outcome", "clean"), "outcome")
 
 
 COUNTRY_BAND_SUMMARY_SQL = """

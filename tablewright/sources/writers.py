@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablewright.sources.readers import CSV_ROUND_TRIP
+from tablewright.sources.readers import CSV_ROUND_TRIP, csv_escaped
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
@@ -79,8 +79,11 @@ def _same_columns(a: T.StructType, b: T.StructType, types: bool) -> bool:
     return [f.name for f in a] == [f.name for f in b]
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write ``df`` as Parquet under ``mode``; see the module notes for the added checks."""
+def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by: str | None = None) -> None:
+    """Write ``df`` as Parquet under ``mode``; see the module notes for the added checks.
+
+    ``partition_by`` names the last column, each value of which gets a folder of its own.
+    """
     mode = _check_mode(mode)
     if mode == "overwrite":
         _guard_self_overwrite(df, path)
@@ -89,14 +92,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
         if stored is not None and not _same_columns(stored, df.schema, types=True):
             raise SchemaMismatchError(f"batch schema {df.schema.simpleString()} differs "
                                       f"from stored {stored.simpleString()}")
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).partitionBy(*([partition_by] if partition_by else [])).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", header: bool = True,
               **options: str) -> None:
     """Write ``df`` as CSV under ``mode``, with a header line in each file by default.
 
-    Values are written so that ``read_csv`` under the same schema returns them unchanged.
+    Values are written so that ``read_csv`` under the same schema returns them unchanged: a
+    backslash in a text becomes ``\\b``, a line feed ``\\n`` and a carriage return ``\\r``.
     Appends must carry the stored header's column names in the same order, since CSV
     binds columns by position.
     """
@@ -109,7 +113,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", header: bool = True
                 stored, df.schema, types=False):
             raise SchemaMismatchError(f"batch columns {df.columns} differ from stored "
                                       f"{[f.name for f in stored]}")
-    (df.write.mode(mode).option("header", str(header).lower())
+    (csv_escaped(df).write.mode(mode).option("header", str(header).lower())
      .options(**{**CSV_ROUND_TRIP, **options}).csv(path))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators import columns
 from tablewright.plans import events as batch_events
 from tablewright.session import run_folder, stream_path
 from tablewright.sources import schemas
@@ -20,7 +19,13 @@ from tablewright.streaming.feeds import (batch_folder, latest_rows, read_stream,
 
 WINDOW_COLUMNS = ["city", "window_start", "window_end", "events", "total_amount"]
 
-NORMALIZED_SCHEMA = batch_events.NORMALIZED_SCHEMA
+
+MARKED_SCHEMA = T.StructType([
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("is_late", T.BooleanType()),
+])
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -29,27 +34,14 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return read_stream(spark, folder, schemas.JSON_FEED, file_glob, max_files_per_trigger)
 
 
-def _normalize_batch(output: str, quarantine: str):
+def normalize_stream(feed: DataFrame, output: str, checkpoint: str):
+    """Start normalising the event stream into ``output``, where each micro-batch has a folder
+    with its events and its quarantined documents. ``read_events`` and ``read_quarantine`` of
+    ``tablewright.plans.events`` read what was written so far."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch_events.parse_feed(batch).persist()
-        (batch_events.normalize_parsed(parsed).select(*batch_events.NORMALIZED_COLUMNS)
-         .write.mode("overwrite").parquet(batch_folder(output, batch_id)))
-        (columns.keep_where(parsed, ~F.col("amount_ok")).select("feed_id", "raw_json")
-         .write.mode("overwrite").parquet(batch_folder(quarantine, batch_id)))
-        parsed.unpersist()
-    return handle
-
-
-def normalize_stream(feed: DataFrame, output: str, quarantine: str, checkpoint: str):
-    """Start normalising the event stream into ``output``, documents with a non-numeric
-    amount going to ``quarantine``. Each micro-batch is parsed once and written to its own
-    batch folder in both places."""
-    return write_batches(feed, checkpoint, _normalize_batch(output, quarantine))
-
+        batch_events.write_sorted_out(batch, batch_folder(output, batch_id))
 
-def read_normalized(spark: SparkSession, output: str) -> DataFrame:
-    """The normalised events written by ``normalize_stream`` so far."""
-    return spark.read.schema(NORMALIZED_SCHEMA).parquet(output).select(*NORMALIZED_SCHEMA.names)
+    return write_batches(feed, checkpoint, handle)
 
 
 def timed_events(feed: DataFrame) -> DataFrame:
@@ -101,11 +93,11 @@ def watermarked_city_windows_stream(feed: DataFrame, output: str, checkpoint: st
             .start(output))
 
 
-def late_split_stream(feed: DataFrame, output: str, late_output: str, checkpoint: str,
+def late_split_stream(feed: DataFrame, output: str, checkpoint: str,
                       lateness: str = "1 hour"):
     """Start marking each arriving event late when its event time is more than
-    ``lateness`` before its arrival. All rows go to ``output``; late ones are also routed
-    to ``late_output``."""
+    ``lateness`` before its arrival. In the folder of each micro-batch in ``output``, late
+    events have the folder ``is_late=true`` to themselves."""
     parsed = batch_events.event_times(batch_events.parse_feed(feed))
     marked = parsed.select(
         "feed_id", "received_at", "event_time",
@@ -113,11 +105,7 @@ def late_split_stream(feed: DataFrame, output: str, late_output: str, checkpoint
         .alias("is_late"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
-        (batch.filter(F.col("is_late"))
-         .write.mode("overwrite").parquet(batch_folder(late_output, batch_id)))
-        batch.unpersist()
+        batch.write.mode("overwrite").partitionBy("is_late").parquet(batch_folder(output, batch_id))
 
     return write_batches(marked, checkpoint, handle)
 
@@ -158,15 +146,14 @@ def _run_paths(spark: SparkSession, job: str, work_dir: str | None) -> dict[str,
     """Output and checkpoint folders of a job: under ``work_dir``, where a later run goes on, or new."""
     root = work_dir or run_folder(spark, job)
     return {name: f"{root}/{name}" for name in
-            ("output", "quarantine", "late", "checkpoint")}
+            ("output", "checkpoint")}
 
 
 def stream_normalize_events(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Normalise the event feed as a stream and return the normalised table it wrote."""
     p = _run_paths(spark, "stream-normalize-events", work_dir)
-    run_to_end(normalize_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["quarantine"],
-                                p["checkpoint"]))
-    return read_normalized(spark, p["output"])
+    run_to_end(normalize_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["checkpoint"]))
+    return batch_events.read_events(spark, p["output"])
 
 
 def stream_event_city_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -188,12 +175,11 @@ def stream_watermarked_city_windows(spark: SparkSession, base_dir: str, work_dir
 
 def stream_late_event_split(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                    lateness: str = "1 hour") -> DataFrame:
-    """Every arriving event marked late or not; late ones also written aside."""
+    """Every arriving event marked late or not; late ones are written to their own folders."""
     p = _run_paths(spark, "stream-late-split", work_dir)
-    run_to_end(late_split_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["late"],
-                                 p["checkpoint"], lateness))
-    return spark.read.parquet(p["output"]).select("feed_id", "received_at", "event_time",
-                                                  "is_late")
+    run_to_end(late_split_stream(feed_stream(spark, stream_path(base_dir, "json_feed")), p["output"], p["checkpoint"],
+                                 lateness))
+    return spark.read.schema(MARKED_SCHEMA).parquet(p["output"]).select(*MARKED_SCHEMA.names)
 
 
 def stream_feed_dedup(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

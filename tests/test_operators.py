@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import json, scalars
 from tablewright.operators import aggregates, joins, partitions, sketches, windows
 from tablewright.plans import events
-from tablewright.sources import readers, schemas, writers
+from tablewright.sources import readers, schemas, versions, writers
 
 from .conftest import bag
 
@@ -208,13 +208,44 @@ def test_partition_profiles(spark):
 def test_csv_round_trip_keeps_text(spark, scratch):
     # Made-up employee rows for the test, chosen to break naive CSV handling.
     rows = [(1, "  padded  ", 1.5, "a,b"), (2, "", None, 'say "hi"'), (3, None, 0.0, "multi\nline"),
-            (4, "Zoë Ångström", 2.25, None), (5, "x" * 500, -1.0, "\\t")]
+            (4, "Zoë Ångström", 2.25, None), (5, "x" * 500, -1.0, "\\t"), (6, "\\N", 1.0, "\\n\\b\r\n\\"),
+            (7, "\\\\N", 1.0, '"\\')]
     df = spark.createDataFrame(rows, schemas.EMPLOYEES)
     writers.write_csv(df, f"{scratch}/csv")
     back = readers.read_csv(spark, f"{scratch}/csv", schemas.EMPLOYEES)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_large_csv_files_are_split(spark, scratch):
+    writers.write_csv(spark.range(0, 50_000, 1, 1).select("id", F.lit("a\nb").alias("name")), f"{scratch}/csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = readers.read_csv(spark, f"{scratch}/csv", "id bigint, name string")
+        assert back.rdd.getNumPartitions() > 3
+        assert back.distinct().count() == 50_000 and back.where("name = 'a\nb'").count() == 50_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_files_of_other_programs(spark, scratch):
+    with open(f"{scratch}/other.csv", "w") as file:
+        file.write('id,name\n1,"two\nlines"\n2,C:\\new\n')
+    back = readers.read_csv(spark, f"{scratch}/other.csv", "id bigint, name string", escaped=False, multiLine="true")
+    assert sorted(map(tuple, back.collect())) == [(1, "two\nlines"), (2, "C:\\new")]
+
+
+def test_merge_replaces_adds_and_keeps(spark, scratch):
+    shape = "id bigint, name string"
+    versions.write_version(spark.createDataFrame([(1, "old"), (2, "old"), (3, None)], shape), f"{scratch}/t")
+    batch = spark.createDataFrame([(2, None), (2, None), (4, "new")], shape)
+    for _ in range(2):
+        merged = versions.merge_batch(batch, f"{scratch}/t", "id")
+        assert sorted(map(tuple, merged.collect())) == [(1, "old"), (2, None), (3, None), (4, "new")]
+    os.makedirs(f"{scratch}/t/version=9")  # left by a write that did not finish
+    assert versions.read_version(spark, f"{scratch}/t").count() == 4
+    assert versions.merge_batch(batch, f"{scratch}/t", "id").count() == 4
+
+
 def test_append_refuses_another_schema(spark, scratch):
     df = spark.createDataFrame([(1, "a")], "id bigint, name string")
     writers.write_parquet(df, f"{scratch}/p")
@@ -306,10 +337,10 @@ def test_sort_spreads_copies_over_ranges(spark):
 def test_normalize_writes_events_and_quarantine(spark, scratch, odd):
     from tablewright.sources import tables
     feed = tables.json_feed(spark, odd)
-    events.normalize_to_folders(feed, f"{scratch}/events", f"{scratch}/quarantine")
-    written = spark.read.parquet(f"{scratch}/events")
+    events.write_sorted_out(feed, f"{scratch}/events")
+    written = events.read_events(spark, f"{scratch}/events")
     assert bag(written.collect()) == bag(events.normalize(feed).collect())
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    quarantine = events.read_quarantine(spark, f"{scratch}/events")
     assert quarantine.columns == ["feed_id", "raw_json"]
     assert bag(quarantine.collect()) == bag(events.quarantined(feed).collect())
     assert written.count() + quarantine.count() == feed.count()
@@ -319,10 +350,10 @@ def test_validated_orders_split_into_clean_and_quarantine(spark, scratch, odd):
     from tablewright.plans import orders
     from tablewright.sources import tables
     web = tables.web_orders(spark, odd)
-    orders.load_validated_orders(web, f"{scratch}/clean", f"{scratch}/rejected")
-    clean = spark.read.parquet(f"{scratch}/clean")
-    rejected = spark.read.parquet(f"{scratch}/rejected")
-    assert clean.columns == orders.ORDER_COLUMNS
+    orders.load_validated_orders(web, f"{scratch}/orders")
+    clean = spark.read.parquet(f"{scratch}/orders/outcome=clean")
+    rejected = spark.read.parquet(f"{scratch}/orders/outcome=rejected")
+    assert clean.where("reject_reason IS NOT NULL").count() == 0
     assert rejected.filter("reject_reason IS NULL").count() == 0
     assert clean.count() + rejected.count() == web.count()
     assert clean.filter("customer_id IS NULL OR amount IS NULL").count() == 0

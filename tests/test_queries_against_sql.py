@@ -3,7 +3,7 @@ tables, at sf0.01 and on the table copies with NULLs, repeats and dirty keys."""
 
 import pytest
 
-from tablewright.plans import employees, events, orders, sales, skew
+from tablewright.plans import customers, employees, events, orders, sales, skew
 from tablewright.streaming import events as stream_events
 from tablewright.streaming import sales as stream_sales
 
@@ -48,6 +48,12 @@ JOBS = [
     (events.event_tag_totals, events.EVENT_TAG_TOTALS_SQL),
     (events.events_by_region, events.EVENTS_BY_REGION_SQL),
     (events.dedup_feed_documents, events.DEDUP_FEED_DOCUMENTS_SQL),
+    (orders.load_web_orders, orders.LOAD_WEB_ORDERS_SQL),
+    (customers.customer_overview, customers.CUSTOMER_OVERVIEW_SQL),
+    (customers.customer_city_history, customers.CUSTOMER_CITY_HISTORY_SQL),
+    (customers.sales_by_city, customers.SALES_BY_CITY_SQL),
+    (customers.unknown_customers, customers.UNKNOWN_CUSTOMERS_SQL),
+    (sales.region_growth, sales.REGION_GROWTH_SQL),
     (sales.monthly_region_sales, sales.MONTHLY_REGION_SALES_SQL),
     (sales.weekly_region_sales, sales.WEEKLY_REGION_SALES_SQL),
     (sales.returning_customers, sales.RETURNING_CUSTOMERS_SQL),

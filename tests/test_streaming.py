@@ -69,20 +69,20 @@ def _all_rows(spark):
 
 def test_normalize_and_dedup_resume_after_restart(spark, scratch):
     src = _source(scratch)
-    out, quarantine, ck = f"{scratch}/out", f"{scratch}/q", f"{scratch}/ck"
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
     dedup_out, dedup_ck = f"{scratch}/dedup", f"{scratch}/dck"
     _write_feed(src, "part-1", FIRST)
-    feeds.run_to_end(stream_events.normalize_stream(_feed(spark, src), out, quarantine, ck))
+    feeds.run_to_end(stream_events.normalize_stream(_feed(spark, src), out, ck))
     feeds.run_to_end(stream_events.feed_dedup_stream(_feed(spark, src), dedup_out, dedup_ck))
     _write_feed(src, "part-2", SECOND)
-    feeds.run_to_end(stream_events.normalize_stream(_feed(spark, src), out, quarantine, ck))
+    feeds.run_to_end(stream_events.normalize_stream(_feed(spark, src), out, ck))
     feeds.run_to_end(stream_events.feed_dedup_stream(_feed(spark, src), dedup_out, dedup_ck))
-    feeds.run_to_end(stream_events.normalize_stream(_feed(spark, src), out, quarantine, ck))
+    feeds.run_to_end(stream_events.normalize_stream(_feed(spark, src), out, ck))
 
     whole = _all_rows(spark)
-    got = stream_events.read_normalized(spark, out)
+    got = batch_events.read_events(spark, out)
     assert bag(got.collect()) == bag(batch_events.normalize(whole).collect())
-    assert sorted(r.feed_id for r in spark.read.parquet(quarantine).collect()) == [4]
+    assert sorted(r.feed_id for r in batch_events.read_quarantine(spark, out).collect()) == [4]
     firsts = spark.read.parquet(dedup_out).select("feed_id", "received_at", "raw_json")
     assert bag(firsts.collect()) == bag(batch_events.first_arrivals(whole).collect())
     assert 7 not in [r.feed_id for r in firsts.collect()]
@@ -116,15 +116,15 @@ def test_watermark_closes_windows_and_drops_later_events(spark, scratch):
 
 def test_late_split_routes_late_rows(spark, scratch):
     src = _source(scratch)
-    out, late, ck = f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck"
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
     _write_feed(src, "part-1", FIRST)
-    feeds.run_to_end(stream_events.late_split_stream(_feed(spark, src), out, late, ck))
+    feeds.run_to_end(stream_events.late_split_stream(_feed(spark, src), out, ck))
     _write_feed(src, "part-2", SECOND)
-    feeds.run_to_end(stream_events.late_split_stream(_feed(spark, src), out, late, ck))
-    rows = {r.feed_id: r.is_late for r in spark.read.parquet(out).collect()}
+    feeds.run_to_end(stream_events.late_split_stream(_feed(spark, src), out, ck))
+    rows = {r.feed_id: r.is_late for r in spark.read.schema(stream_events.MARKED_SCHEMA).parquet(out).collect()}
     assert rows == {1: False, 2: False, 3: False, 4: False, 5: None, 6: True, 7: True, 8: True,
                     9: None, 10: True}
-    assert sorted(r.feed_id for r in spark.read.parquet(late).collect()) == [6, 7, 8, 10]
+    assert sorted(r.feed_id for r in spark.read.parquet(f"{out}/*/is_late=true").collect()) == [6, 7, 8, 10]
 
 
 def test_sales_ingest_and_region_totals_resume(spark, scratch):
