@@ -22,6 +22,7 @@ BANDS, ROWS = 4, 2  # finds 98 % of the pairs at a similarity of 0.8, and more a
 PARAGRAPH_WORDS = 8
 PASSAGE_WORDS = 20
 BAND_NAMES = [f"band{i}" for i in range(BANDS)]
+BLOCK = 2_048  # paragraphs of one bucket compared with as many others at a time
 
 MULTIPLIERS = np.random.default_rng(0).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -94,13 +95,14 @@ def paragraphs(docs: DataFrame, what: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {'binary' if n == 'text' else 'long'}" for n in names))
 
 
+def shingles(text: bytes) -> set[tuple[bytes, ...]]:
+    words = text.split()
+    return set(zip(*(words[k:] for k in range(SHINGLE)), strict=False))
+
+
 def similarity(one: F.Column, other: F.Column) -> F.Column:
     """Exact Jaccard similarity of the five-word shingles of two paragraphs."""
 
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.split()
-        return set(zip(*(words[k:] for k in range(SHINGLE)), strict=False))
-
     @pandas_udf("double")
     def of_batch(left: pd.Series, right: pd.Series) -> pd.Series:
         pairs = ((shingles(a), shingles(b)) for a, b in zip(left, right, strict=True))
@@ -109,26 +111,75 @@ def similarity(one: F.Column, other: F.Column) -> F.Column:
     return of_batch(one, other)
 
 
+def links_between_groups(block: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
+    """One link for every two groups that hold similar paragraphs, one of them marked ``asks``."""
+    sets = [shingles(t) for t in block["text"]]
+    rows = list(zip(block["content"], block["root"], sets, block["asks"], strict=True))
+    others = [r for r in rows if not r[3]]
+    joined: dict[tuple[int, int], tuple[int, int]] = {}
+    for content, root, own, _ in (r for r in rows if r[3]):
+        least, most = min_similarity * len(own), len(own) / min_similarity
+        for other, there, its, _ in others:
+            pair = (root, there) if root < there else (there, root)
+            if root != there and least <= len(its) <= most and pair not in joined:
+                both = len(own & its)
+                if both >= min_similarity * (len(own) + len(its) - both):
+                    joined[pair] = content, other
+    return pd.DataFrame(list(joined.values()), columns=["content", "other"], dtype="int64")
+
+
+def remaining_links(shared: DataFrame, texts: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between paragraphs that share a band but not yet a group.
+
+    In each bucket, all paragraphs outside its largest group are compared with all others, in
+    blocks. So a bucket of many alike paragraphs costs little more than one pass over them.
+    """
+    placed = (shared.select("band", "content").join(groups, F.col("content") == F.col("node"), "left")
+              .select("band", "content", F.coalesce("component", "content").alias("root")))
+    buckets = (placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+               .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+               .where(F.col("all") > F.col("most"))
+               .select("band", "main", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
+                       F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("ask_blocks")))
+    members = placed.join(buckets, "band").join(texts, "content")
+
+    def dealt(number: str) -> F.Column:
+        return F.pmod(F.xxhash64("content"), number).cast("int")
+
+    def every(number: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    columns = ["band", "content", "root", "text"]
+    asking = members.where("root != main").select(
+        *columns, F.lit(True).alias("asks"), dealt("ask_blocks").alias("ask_block"), every("blocks").alias("block"))
+    asked = members.select(*columns, F.lit(False), every("ask_blocks"), dealt("blocks"))
+    return (asking.union(asked).groupBy("band", "ask_block", "block")
+            .applyInPandas(lambda block: links_between_groups(block, min_similarity), "content long, other long"))
+
+
 def alike_paragraphs(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Links between different paragraphs that share a band and are verified as similar.
+    """Links that join all paragraphs that share a band and are verified as similar.
 
-    Equal paragraphs are merged before they are banded. In each band, a paragraph is
-    compared with the one before it and with the first, so that the number of pairs grows
-    with the number of paragraphs, however many are alike.
+    Equal paragraphs are merged before they are banded. In each band, a paragraph is first
+    compared with the one before it and with the first, which joins most of what is alike
+    at a cost that grows with the number of paragraphs. Paragraphs of a band that are in
+    different groups after that are compared with each other.
     """
     distinct = paragraphs(docs, "bands").groupBy("content").agg(*(F.min(b).alias(b) for b in BAND_NAMES))
-    shared = Window.partitionBy("band").orderBy("content")
-    met = (distinct.select("content", F.posexplode(F.array(*BAND_NAMES)).alias("number", "band"))
-           .select("content", F.col("band").bitwiseXOR(F.col("number")).alias("band"))
-           .select("content", F.lag("content").over(shared).alias("before"), F.first("content").over(shared).alias("first"))
-           .select("content", F.explode(F.array("before", "first")).alias("other"))
-           .where("other != content").distinct().checkpoint())
-    needed = met.select("content").union(met.select("other")).distinct()
-    texts = (paragraphs(docs, "text").join(needed, "content", "left_semi")
+    in_order = Window.partitionBy("band").orderBy("content")
+    shared = (distinct.select("content", F.posexplode(F.array(*BAND_NAMES)).alias("number", "band"))
+              .select("content", F.col("band").bitwiseXOR(F.col("number")).alias("band"))
+              .select("content", "band", F.lag("content").over(in_order).alias("before"),
+                      F.first("content").over(in_order).alias("first"), F.lead("content").over(in_order).alias("after"))
+              .where("before IS NOT NULL OR after IS NOT NULL").drop("after").checkpoint())
+    texts = (paragraphs(docs, "text").join(shared.select("content").distinct(), "content", "left_semi")
              .groupBy("content").agg(F.min("text").alias("text")).checkpoint())
-    return (met.join(texts, "content").withColumnRenamed("text", "one")
-            .join(texts.select(F.col("content").alias("other"), F.col("text").alias("two")), "other")
-            .where(similarity(F.col("one"), F.col("two")) >= min_similarity).select("content", "other"))
+    met = (shared.select("content", F.explode(F.array("before", "first")).alias("other"))
+           .where("other != content").distinct())
+    links = (met.join(texts, "content").withColumnRenamed("text", "one")
+             .join(texts.select(F.col("content").alias("other"), F.col("text").alias("two")), "other")
+             .where(similarity(F.col("one"), F.col("two")) >= min_similarity).select("content", "other").checkpoint())
+    return links.union(remaining_links(shared, texts, connected_components(links), min_similarity))
 
 
 def repeated(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
+from itertools import combinations
 
-from tablewright.llm.passage_dedup import repeated
+from tablewright.llm.passage_dedup import repeated, shingles
 
 
 def sentence(rng):
@@ -34,6 +35,26 @@ def test_planted_passages_are_found_and_others_left_alone(spark):
     assert len(found) >= 0.9 * len(planted)
 
 
+def test_no_link_is_lost_among_paragraphs_with_a_common_phrase(spark):
+    rng = random.Random(10)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    phrase, texts = words(20), []
+    for _ in range(60):
+        own = words(12)
+        texts += [" ".join([*phrase, *own]), " ".join([*phrase, *own[:-1], "changed"])]
+    rng.shuffle(texts)
+    sets = [shingles(t.encode()) for t in texts]
+    alike = [(i, j) for i, j in combinations(range(len(texts)), 2)
+             if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    group = {r.doc_id: r.component_id
+             for r in repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(alike) == 60 and all(group[i] == group[j] for i, j in alike)
+    assert len(set(group.values())) == 60
+
+
 def test_similar_paragraphs_and_odd_rows(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(80)]
