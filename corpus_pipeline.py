@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The pieces of each training sequence."""
-    return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The pieces of each training sequence; sequences follow the order of the documents."""
+    return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), in_order=True)
 
 
 STAGES = [

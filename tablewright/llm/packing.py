@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -92,16 +93,34 @@ def encoder(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with ``position``, the number of each row in the order of the table.
+
+    A table read from files has the order of its part files and of the rows in them, however the
+    files are dealt to tasks; any other has the order of its partitions.
+    """
+    columns = ["doc_id", "text"]
+    try:
+        name = F.col("_metadata.file_name")
+        rows = docs.select(*columns, F.struct(F.length(name), name).alias("part"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        number = F.monotonically_increasing_id()
+        rows = docs.select(*columns, F.shiftright(number, 33).alias("part"), number.bitwiseAND((1 << 33) - 1).alias("row"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a part
+    parts = rows.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    return rows.join(F.broadcast(parts), "part").select(*columns, (F.col("base") + F.col("row")).alias("position"))
+
+
 def document_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
-    """Cut each document into full sequences and one shorter end.
+    """Cut each document into full sequences and one shorter end, which keep its ``position``.
 
     Only the end carries its token ids, so little more than metadata is shuffled.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file).encode
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
-        types = [pa.int64()] * 5 + [pa.binary()]
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "position", "ids"]
+        types = [pa.int64()] * 6 + [pa.binary()]
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -109,13 +128,13 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFram
 
         rows, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            for doc_id, text, position in zip(batch["doc_id"].to_pylist(), batch["text"], batch["position"].to_pylist(), strict=True):
                 ids = encode(text.as_py() or "") + np.uint32(END_OF_DOCUMENT).tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start:4 * (start + size)]
                     end = len(piece) < 4 * size
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, piece if end else None))
+                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, position, piece if end else None))
                     held += len(piece) * end + 60
                 if held > YIELD_BYTES:
                     yield batch_of(rows)
@@ -123,7 +142,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFram
         if rows:
             yield batch_of(rows)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"{PIECES}, ids binary")
+    return docs.select("doc_id", "text", "position").mapInArrow(cut, f"{PIECES}, position long, ids binary")
 
 
 def near_equal(lengths: np.ndarray, windows: int) -> list[list[int]]:
@@ -185,7 +204,13 @@ def filled(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int, int, int,
             start += fits
 
 
-def packed_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def interleaved(full: int, packed: int) -> np.ndarray:
+    """New numbers for ``full`` sequences followed by ``packed`` ones, which spread both evenly."""
+    at = np.concatenate([(np.arange(n) + 0.5) / max(1, n) for n in (full, packed)])
+    return np.argsort(np.argsort(at, kind="stable"), kind="stable")
+
+
+def packed_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, in_order: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens, almost without padding.
 
     Reads ``doc_id`` and ``text``; NULL texts count as empty. Each document is its token ids
@@ -193,11 +218,13 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     Full sequences are cut from long documents first. The ends are dealt at random to groups
     of about ``GROUP_DOCUMENTS``, and each group leaves less than one sequence of padding.
+    With ``in_order``, a group is made of documents that follow each other in the table, and
+    ``sequence_id`` grows with their position, so sequences read in order keep a mix of sources.
     Every row of a repeated document is packed; an empty table gives an empty table.
     """
 
     def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
+        pieces = pieces.sort_values(["length", "position", "doc_id", "start"], ascending=[False, True, True, True], ignore_index=True)
         whole = pieces["ids"].isna()
         full, ends = pieces[whole].copy(), pieces[~whole].reset_index(drop=True)
         full["sequence_id"], full["offset"], rows = np.arange(len(full)), 0, []
@@ -211,11 +238,17 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
             cut[name] = ends[name].to_numpy()[cut["item"]]
         cut["start"] += cut["from"]
         out = pd.concat([full, cut])[["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]]
+        if in_order:
+            numbers = interleaved(len(full), int(cut["sequence_id"].max()) + 1 - len(full) if len(cut) else 0)
+            out["sequence_id"] = numbers[out["sequence_id"].to_numpy(int)]
         out["sequence_id"] += key[0] << 32
         return out
 
-    groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
+    total = docs.count()
+    groups = max(1, round(total / GROUP_DOCUMENTS))
+    group = (F.expr(f"position * {groups} div {max(1, total)}") if in_order else
+             F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    docs = with_position(docs) if in_order else docs.withColumn("position", F.lit(0).cast("long"))
     return (document_pieces(docs, tokenizer_file, size).withColumn("group", group)
             .groupBy("group").applyInPandas(pack, PACKED))
 

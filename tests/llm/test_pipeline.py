@@ -1,6 +1,8 @@
+import random
 from collections import defaultdict
 
 import corpus_pipeline
+from tablewright.llm.mixing import tempered_shares
 
 
 def test_odd_documents_pass_through_all_stages(spark):
@@ -27,3 +29,22 @@ def test_whole_table(spark, sf):
     for r in corpus_pipeline.run(spark, sf).collect():
         sequences[r.sequence_id] += r.length
     assert max(sequences.values()) == 2048 and sum(sequences.values()) > 0.98 * 2048 * len(sequences)
+
+
+def test_any_stretch_of_sequences_holds_the_target_weights(spark, scratch):
+    rng = random.Random(3)
+    source = {i: "small" if i % 11 == 0 else "large" for i in range(3_300)}
+    docs = spark.createDataFrame([(i, "word " * rng.randint(50, 3_000), s) for i, s in source.items()],
+                                 "doc_id long, text string, source string")
+    shares = tempered_shares(docs)
+    target = shares["small"] / sum(shares.values())
+    (_, mix), (_, pack) = corpus_pipeline.STAGES[-2:]
+    mix(spark, docs, "").write.parquet(f"{scratch}/mixed")
+    sequences = defaultdict(lambda: defaultdict(int))
+    for r in pack(spark, spark.read.parquet(f"{scratch}/mixed"), "").collect():
+        sequences[r.sequence_id][source[r.doc_id]] += r.length
+    in_order = [sequences[i] for i in sorted(sequences)]
+    for at in range(0, 700, 100):  # the small source lasts for longer than this
+        stretch = in_order[at:at + 100]
+        small = sum(s["small"] for s in stretch)
+        assert abs(small / sum(sum(s.values()) for s in stretch) - target) < 0.08
