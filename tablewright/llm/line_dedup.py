@@ -12,16 +12,24 @@ MIN_CHARS = 100
 PLACE = ["doc_id", "print", "line"]
 ROW = PLACE[:2]
 
-# All runs of 1, 2, 4, ... lines in `ids`, an array of consecutive lines. A run of 2n lines is
-# named after the two runs of n lines it consists of, which end the array made so far: those
-# of n = 2^(k-1) lines are its last size(ids) - n + 1 elements.
+# Names of all runs of 1, 2, 4, ... lines of `names`, an array of consecutive lines. A run of 2n
+# lines is named after the two runs of n lines it consists of, which end the array made so far:
+# those of n = 2^(k-1) lines are its last size(names) - n + 1 elements.
 DOUBLED = """
-aggregate(sequence(0, cast(floor(log2(size(ids))) AS INT)), ids, (runs, k) ->
+aggregate(sequence(0, cast(floor(log2(size(names))) AS INT)), names, (runs, k) ->
   CASE WHEN k = 0 THEN runs ELSE concat(runs, zip_with(
-    slice(runs, size(runs) - size(ids) + shiftleft(1, k - 1), size(ids) - shiftleft(1, k) + 1),
-    slice(runs, size(runs) - size(ids) + shiftleft(1, k), size(ids) - shiftleft(1, k) + 1),
-    (a, b) -> named_struct('line', a.line, 'lines', a.lines + b.lines,
-                           'name', xxhash64(a.name, b.name), 'chars', a.chars + b.chars))) END)
+    slice(runs, size(runs) - size(names) + shiftleft(1, k - 1), size(names) - shiftleft(1, k) + 1),
+    slice(runs, size(runs) - size(names) + shiftleft(1, k), size(names) - shiftleft(1, k) + 1),
+    (a, b) -> xxhash64(a, b))) END)
+"""
+
+# A run of any length is named after the two doubled runs, the longest that fit, which start and
+# end with it. Those of 2^k lines begin in `doubled` after k (size(names) + 1) - 2^k + 1 others.
+NAMED = """
+transform(transform(spans, s -> struct(s.at AS at, s.lines AS lines, cast(floor(log2(s.lines)) AS INT) AS k)), s ->
+  struct(cast(start + s.at AS INT) AS line, s.lines AS lines, xxhash64(
+    doubled[s.k * (size(names) + 1) - shiftleft(1, s.k) + 1 + s.at],
+    doubled[s.k * (size(names) + 1) - shiftleft(1, s.k) + 1 + s.at + s.lines - shiftleft(1, s.k)]) AS name))
 """
 
 
@@ -31,24 +39,37 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     Reads ``doc_id`` and ``text`` and returns one row per run: ``doc_id``, ``print`` (hash
     of the text), ``line`` (its first line, from 0) and ``lines``. Earlier means a smaller
     ``doc_id`` (NULL first), or a line further up in the same text. Runs with under
-    ``min_chars`` characters stay, so that short lines such as headings may recur; a run with
-    twice as many is always found, and one between them if half of it is long enough.
+    ``min_chars`` characters stay, so that short lines such as headings may recur.
 
     Lines that occur once cannot be part of a repeated run, so only the stretches between
-    them are doubled. All suffixes that share their first 1, 2, 4, ... lines get one name;
-    grouping by name yields the intervals of the suffix array that have this common prefix.
+    them are compared. A repeated run that is long enough is covered by the shortest runs of
+    ``min_chars`` characters that start or end with one of its lines, and these repeat with it.
+    So all such runs are named by prefix doubling, and those whose name occurs earlier are joined.
     """
     lines = (docs.select("doc_id", F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n")))
-             .select("doc_id", "print", F.col("pos").alias("line"), F.lit(1).alias("lines"),
+             .select("doc_id", "print", F.col("pos").alias("line"),
                      F.xxhash64("col").alias("name"), F.length("col").cast("long").alias("chars")))
     recurring = lines.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     in_order = Window.partitionBy(*ROW).orderBy("line")
-    stretches = (lines.join(recurring, "name").distinct()
-                 .withColumn("stretch", F.col("line") - F.row_number().over(in_order))
-                 .groupBy(*ROW, "stretch")
-                 .agg(F.array_sort(F.collect_list(F.struct("line", "lines", "name", "chars"))).alias("ids")))
-    runs = (stretches.select(*ROW, F.inline(F.expr(DOUBLED))).where(F.col("chars") >= min_chars)
-            .withColumn("place", F.struct(*PLACE)))
+    stretch = Window.partitionBy(*ROW, "stretch")
+    # The last line up to which, or the first from which, there are `min_chars` fewer characters.
+    before = F.max("line").over(stretch.orderBy("through").rangeBetween(Window.unboundedPreceding, -min_chars))
+    behind = F.min("line").over(stretch.orderBy("onward").rangeBetween(Window.unboundedPreceding, -min_chars))
+    measured = (lines.join(recurring, "name").distinct()
+                .withColumn("stretch", F.col("line") - F.row_number().over(in_order))
+                .withColumn("through", F.sum("chars").over(stretch.orderBy("line")))
+                .withColumn("onward", F.sum("chars").over(stretch.orderBy(F.desc("line"))))
+                .withColumn("first", before + 1).withColumn("behind", behind))
+    spans = F.expr("""array_distinct(flatten(transform(ids, x -> filter(array(
+        struct(coalesce(x.first, start) - start AS at, x.line - coalesce(x.first, start) + 1 AS lines),
+        struct(x.line - start AS at, coalesce(x.behind, start + size(ids)) - x.line AS lines)),
+        (s, i) -> if(i = 0, x.through, x.onward) >= least_chars))))""")
+    runs = (measured.groupBy(*ROW, "stretch")
+            .agg(F.array_sort(F.collect_list(F.struct("line", "name", "first", "behind", "through", "onward"))).alias("ids"))
+            .select(*ROW, "ids", F.col("ids.name").alias("names"), F.col("ids")[0]["line"].alias("start"),
+                    F.lit(min_chars).alias("least_chars"))
+            .select(*ROW, "names", "start", spans.alias("spans"), F.expr(DOUBLED).alias("doubled"))
+            .select(*ROW, F.inline(F.expr(NAMED))).withColumn("place", F.struct(*PLACE)))
     first = runs.groupBy("lines", "name").agg(F.min("place").alias("first"), F.max("place").alias("last")).where(
         "first < last")
     later = runs.join(first, ["lines", "name"]).where("place > first")

@@ -7,21 +7,18 @@ from tablewright.llm.line_dedup import delete_later_copies
 
 
 def brute_force(rows, min_chars):
-    """Delete every run of 1, 2, 4, ... lines of enough characters that starts later than an equal one."""
+    """Delete every run of lines of enough characters that starts later than an equal one."""
     texts = {(i, t): t.split("\n") for i, t in rows if t is not None}
-    seen, gone = {}, set()
-    order = sorted(texts, key=lambda k: k[0])
-    for key in order:
+    gone = set()
+    places = [(key, at) for key in sorted(texts, key=lambda k: k[0]) for at in range(len(texts[key]))]
+    for n, (key, at) in enumerate(places):
         lines = texts[key]
-        for at in range(len(lines)):
-            size = 1
-            while at + size <= len(lines):
-                run = tuple(lines[at:at + size])
-                if sum(map(len, run)) >= min_chars:
-                    if run in seen:
-                        gone |= {(key, k) for k in range(at, at + size)}
-                    seen.setdefault(run, key)
-                size *= 2
+        for other, start in places[:n]:
+            if lines[at] == texts[other][start]:
+                same = [a == b for a, b in zip(lines[at:], texts[other][start:], strict=False)]
+                end = at + (same.index(False) if False in same else len(same))
+                if sum(map(len, lines[at:end])) >= min_chars:
+                    gone |= {(key, k) for k in range(at, end)}
     return sorted((i, None if t is None else "\n".join(
         x for k, x in enumerate(t.split("\n")) if ((i, t), k) not in gone)) for i, t in rows)
 
@@ -49,6 +46,13 @@ def test_long_texts_and_shared_passages(spark):
     assert result(spark, rows, 100) == brute_force(rows, 100)
 
 
+def test_the_minimum_counts_for_whole_runs(spark):
+    lines = [c * 45 for c in "abc"]
+    rows = [(1, "\n".join([*lines, "one"])), (2, "\n".join(["two", *lines])), (3, "x" * 120 + "\nend\nof 3"),
+            (4, "x" * 120 + "\nend\nof 4"), (5, lines[0]), (6, "end")]
+    assert result(spark, rows, 100) == [*rows[:1], (2, "two"), rows[2], (4, "of 4"), *rows[4:]]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "x" * 120
     rows = [(None, long, 1), (1, long, 2), (1, long, 2), (2, None, 3), (3, "", 4), (4, "short", 5), (5, "short", 5)]
