@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.session import table_path
 
-MIN_CHARS = 100
+MIN_CHARS = 25  # spares headings and single words
 
 PLACE = ["doc_id", "print", "line"]
 ROW = PLACE[:2]

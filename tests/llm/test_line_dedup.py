@@ -53,6 +53,13 @@ def test_the_minimum_counts_for_whole_runs(spark):
     assert result(spark, rows, 100) == [*rows[:1], (2, "two"), rows[2], (4, "of 4"), *rows[4:]]
 
 
+def test_a_licence_line_stays_only_in_the_first_document(spark):
+    licence = "Licensed under the terms that the file LICENSE states."
+    rows = [(i, f"Summary\ntext {i}\n{licence}") for i in range(20)]
+    out = delete_later_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == [rows[0], *((i, f"Summary\ntext {i}") for i in range(1, 20))]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "x" * 120
     rows = [(None, long, 1), (1, long, 2), (1, long, 2), (2, None, 3), (3, "", 4), (4, "short", 5), (5, "short", 5)]
