@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import scalars
@@ -125,3 +125,60 @@ def unknown_customers(spark: SparkSession, base_dir: str) -> DataFrame:
                .agg(*(F.sum(name).alias(name) for name in sources)))
     return joins.anti_join(columns.drop_null_rows(counted, ["customer_id"]), tables.customer_dim(spark, base_dir),
                            "customer_id")
+
+
+def residents(stays: DataFrame) -> DataFrame:
+    """How many customers lived in each city in each month, and how many at most at one time.
+
+    ``stays`` has ``customer_id``, ``city``, ``valid_from`` and ``valid_to``, as from ``city_periods``. A stay
+    ends just before ``valid_to``; without one it lasts to the end of the latest month in which
+    any stay began. Returns ``city``, ``month`` (``YYYY-MM``, UTC), ``customers`` and ``most_at_once``.
+
+    Stays are cut at the turn of the month, so every overlap lies in one month and is met once.
+    Arrivals and departures are added up by the second before they are put in order: however many
+    customers a city has, a month of it is no more than 2.7 million rows.
+    """
+    def month_of(at: Column) -> Column:
+        day = F.date_from_unix_date(F.floor(at / 86400).cast("int"))
+        return F.year(day) * 12 + F.month(day) - 1
+
+    def begin_of(month: Column) -> Column:
+        return F.unix_date(F.make_date(F.floor(month / 12).cast("int"), F.pmod(month, F.lit(12)) + 1, F.lit(1))).cast("long") * 86400
+
+    stays = stays.select("customer_id", "city", F.unix_seconds("valid_from").alias("begin"), F.unix_seconds("valid_to").alias("end"))
+    latest = stays.agg(month_of(F.max("begin"))).first()[0]
+    if latest is None:
+        latest = 0
+    end = F.coalesce("end", begin_of(F.lit(latest + 1)))
+    parts = (stays.withColumn("end", end)
+             .withColumn("m", F.explode(F.sequence(month_of(F.col("begin")), month_of(F.col("end") - 1))))
+             .withColumns({"begin": F.greatest("begin", begin_of(F.col("m"))), "end": F.least("end", begin_of(F.col("m") + 1))}))
+    moves = parts.select("city", "m", F.inline(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("move")),
+                                                       F.struct(F.col("end").alias("at"), F.lit(-1).alias("move")))))
+    there = F.sum("move").over(Window.partitionBy("city", "m").orderBy("at"))
+    most = (moves.groupBy("city", "m", "at").agg(F.sum("move").alias("move")).withColumn("there", there)
+            .groupBy("city", "m").agg(F.max("there").alias("most_at_once")))
+    month = F.date_format(F.make_date(F.floor(F.col("m") / 12).cast("int"), F.pmod("m", F.lit(12)) + 1, F.lit(1)), "yyyy-MM")
+    return (parts.groupBy("city", "m").agg(F.countDistinct("customer_id").alias("customers")).join(most, ["city", "m"])
+            .select("city", month.alias("month"), "customers", "most_at_once"))
+
+
+CITY_RESIDENTS_SQL = f"""
+WITH stays AS ({CUSTOMER_CITY_HISTORY_SQL}),
+last AS (SELECT date_trunc('month', max(valid_from)) + INTERVAL 1 MONTH AS done FROM stays),
+held AS (SELECT customer_id, city, valid_from, coalesce(valid_to, done) AS valid_to FROM stays, last),
+months AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(valid_from)) FROM stays),
+                                         (SELECT done - INTERVAL 1 MONTH FROM last), INTERVAL 1 MONTH)) AS m),
+parts AS (SELECT customer_id, city, m, greatest(valid_from, m) AS f, least(valid_to, m + INTERVAL 1 MONTH) AS t
+          FROM held JOIN months ON valid_from < m + INTERVAL 1 MONTH AND valid_to > m),
+levels AS (SELECT a.city, a.m, a.f, count(*) AS there FROM parts a JOIN parts b
+           ON a.city = b.city AND a.m = b.m AND b.f <= a.f AND b.t > a.f GROUP BY a.city, a.m, a.f, a.customer_id)
+SELECT p.city, strftime(p.m, '%Y-%m') AS month, count(DISTINCT customer_id) AS customers,
+       (SELECT max(there) FROM levels l WHERE l.city = p.city AND l.m = p.m) AS most_at_once
+FROM parts p GROUP BY p.city, p.m
+"""
+
+
+def city_residents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Residents of each city by month, from the city history of the event feed."""
+    return residents(customer_city_history(spark, base_dir).checkpoint())

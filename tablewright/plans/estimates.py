@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions import scalars
 from tablewright.operators import sketches
+from tablewright.session import run_folder
 from tablewright.sources import tables
 
+SKETCH_BITS = 14  # a sketch has two to this power registers
 QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
@@ -37,3 +40,33 @@ def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFra
     return sketches.quantiles(tables.web_orders(spark, base_dir), "amount",
                               QUANTILE_PROBABILITIES).select(
         "probability", F.col("amount").cast("double").alias("amount"))
+
+
+def save_daily_buyers(sales: DataFrame, table: str) -> None:
+    """Write a summary of each day's buying customers to the new folder ``table``.
+
+    A summary is a HyperLogLog sketch of at most 16 KB, whatever the number of customers. Sales
+    without a customer or a real date play no part. Columns: ``day`` and ``buyers``. Later days can
+    be added by writing them into the same table.
+    """
+    day = F.when(scalars.is_iso_date("sale_date"), F.try_to_date("sale_date", "yyyy-MM-dd"))
+    (sales.select("customer_id", day.alias("day")).where("customer_id IS NOT NULL AND day IS NOT NULL")
+     .groupBy("day").agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
+     .write.mode("append").parquet(table))
+
+
+def buyers_by_week(daily: DataFrame) -> DataFrame:
+    """Distinct buying customers of each week (from Monday), estimated from daily summaries alone.
+
+    The standard error is below one percent, and small weeks are counted exactly. A day may have
+    several summaries; customers who buy on several days count once.
+    """
+    return (daily.groupBy(F.date_sub("day", F.weekday("day")).alias("week_start"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers")))
+
+
+def weekly_buyers(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Summarise each day's buying customers in a table, and estimate each week's from it."""
+    table = f"{work_dir or run_folder(spark, 'weekly-buyers')}/daily_buyers"
+    save_daily_buyers(tables.daily_sales(spark, base_dir), table)
+    return buyers_by_week(spark.read.parquet(table))

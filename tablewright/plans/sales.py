@@ -12,7 +12,7 @@ one per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import scalars
@@ -396,3 +396,38 @@ def region_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     before = windows.previous_value(totals, "region", ["month"], "total_sales", "previous_total")
     return windows.change_from_previous(before, "total_sales", "previous_total", "month_over_month_change").select(
         "region", "month", "total_sales", "previous_total", "month_over_month_change")
+
+
+def recent_totals(sales: DataFrame, days: int = 7) -> DataFrame:
+    """Add to each sale its customer's sales over the last ``days`` calendar days, its own included.
+
+    ``recent_sales`` counts the sales and ``recent_total`` adds their amounts (NULL if none has one). NULL
+    customers form one group. A sale without a real date has NULL in both and counts for no other.
+
+    The sales are first added up by customer and day inside each task. What is put in order is one
+    row for each day a customer bought on, and adaptive execution can split the hot customer
+    when the totals are joined back to the sales.
+    """
+    day = F.when(scalars.is_iso_date("sale_date"), F.unix_date(F.try_to_date("sale_date", "yyyy-MM-dd")))
+    daily = (sales.withColumn("day", day).where("day IS NOT NULL").groupBy("customer_id", "day", "sale_date")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    recent = Window.partitionBy("customer_id").orderBy("day").rangeBetween(1 - days, 0)
+    totals = daily.select(F.col("customer_id").alias("buyer"), F.col("sale_date").alias("bought_on"),
+                          F.sum("n").over(recent).alias("recent_sales"), F.sum("total").over(recent).alias("recent_total"))
+    same = sales["customer_id"].eqNullSafe(totals["buyer"]) & (sales["sale_date"] == totals["bought_on"])
+    return sales.join(totals, same, "left").drop("buyer", "bought_on")
+
+
+RECENT_CUSTOMER_SALES_SQL = r"""
+WITH dated AS (SELECT *, CASE WHEN regexp_full_match(sale_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(sale_date AS DATE) END AS d FROM daily_sales),
+daily AS (SELECT customer_id, d, count(*) AS n, sum(amount) AS total FROM dated WHERE d IS NOT NULL GROUP BY 1, 2),
+recent AS (SELECT customer_id, d, sum(n) OVER w AS recent_sales, sum(total) OVER w AS recent_total FROM daily
+           WINDOW w AS (PARTITION BY customer_id ORDER BY d RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT sale_id, s.customer_id, sale_date, amount, recent_sales::BIGINT, recent_total::BIGINT
+FROM dated s LEFT JOIN recent r ON s.customer_id IS NOT DISTINCT FROM r.customer_id AND s.d = r.d
+"""
+
+
+def recent_customer_sales(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Each sale with its customer's sales count and total over the last seven days."""
+    return recent_totals(tables.daily_sales(spark, base_dir), days)

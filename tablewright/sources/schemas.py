@@ -52,6 +52,15 @@ JSON_FEED = T.StructType([
     T.StructField("raw_json", T.StringType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 # Shape of one customer event document. Fields outside it are ignored; names are
 # case-sensitive. The amount is text because senders quote it, leave it empty or write
 # "n/a"; it is validated and converted after parsing.
@@ -73,4 +82,5 @@ TABLES = {
     "employees": EMPLOYEES,
     "employee_profiles": EMPLOYEE_PROFILES,
     "json_feed": JSON_FEED,
+    "events": EVENTS,
 }

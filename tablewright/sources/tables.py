@@ -39,3 +39,7 @@ def employee_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "json_feed")
+
+
+def events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "events")

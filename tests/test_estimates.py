@@ -65,3 +65,22 @@ def test_watermarked_windows_are_final_and_bounded(spark, odd):
     assert len(keys) == len(set(keys))
     assert closed and all(every[(c, start)] >= n for c, start, _, n, _ in closed)
     assert all((end - start).total_seconds() == 3600 for _, start, end, _, _ in closed)
+
+
+def test_weekly_buyers_stay_close_to_exact_counts(spark, sf, odd, scratch):
+    for base in (sf, odd, sf.replace("sf0.01", "sf0.1")):
+        exact = dict(duck(base).execute("""
+            SELECT date_trunc('week', d)::DATE, count(DISTINCT customer_id) FROM (SELECT customer_id, CASE WHEN
+            regexp_full_match(sale_date, '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(sale_date AS DATE) END AS d FROM daily_sales)
+            WHERE d IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1""").fetchall())
+        got = {r.week_start: r.customers for r in estimates.weekly_buyers(spark, base).collect()}
+        assert set(got) == set(exact)
+        assert all(abs(got[w] - n) <= (0.05 * n if n >= 20 else 0) for w, n in exact.items())
+
+
+def test_daily_buyers_can_be_added_to(spark, scratch):
+    """The sales are made up."""
+    for rows in ([("A", "2024-01-01"), ("B", "2024-01-01"), (None, "2024-01-02")], [("A", "2024-01-07"), ("A", "2024-01-01"), ("A", "2024-01-08")]):
+        estimates.save_daily_buyers(spark.createDataFrame(rows, "customer_id string, sale_date string"), f"{scratch}/daily")
+    got = estimates.buyers_by_week(spark.read.parquet(f"{scratch}/daily")).collect()
+    assert sorted((str(r.week_start), r.customers) for r in got) == [("2024-01-01", 2), ("2024-01-08", 1)]

@@ -53,6 +53,8 @@ JOBS = [
     (customers.customer_city_history, customers.CUSTOMER_CITY_HISTORY_SQL),
     (customers.sales_by_city, customers.SALES_BY_CITY_SQL),
     (customers.unknown_customers, customers.UNKNOWN_CUSTOMERS_SQL),
+    (customers.city_residents, customers.CITY_RESIDENTS_SQL),
+    (sales.recent_customer_sales, sales.RECENT_CUSTOMER_SALES_SQL),
     (sales.region_growth, sales.REGION_GROWTH_SQL),
     (sales.monthly_region_sales, sales.MONTHLY_REGION_SALES_SQL),
     (sales.weekly_region_sales, sales.WEEKLY_REGION_SALES_SQL),
