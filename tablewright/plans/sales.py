@@ -431,3 +431,36 @@ FROM dated s LEFT JOIN recent r ON s.customer_id IS NOT DISTINCT FROM r.customer
 def recent_customer_sales(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
     """Each sale with its customer's sales count and total over the last seven days."""
     return recent_totals(tables.daily_sales(spark, base_dir), days)
+
+
+def retention(sales: DataFrame) -> DataFrame:
+    """Of the customers who first bought in each month, how many bought in each month since.
+
+    Returns ``first_month`` (``YYYY-MM``), ``months_later`` (0 for the first month), ``customers`` and ``share``, their part of all
+    customers with that first month. Sales without a customer or a real date play no part. Each
+    customer is reduced to its months of buying inside each task, so none is ever large.
+    """
+    day = F.when(scalars.is_iso_date("sale_date"), F.try_to_date("sale_date", "yyyy-MM-dd"))
+    bought = (sales.select("customer_id", (F.year(day) * 12 + F.month(day) - 1).alias("m"))
+              .where("customer_id IS NOT NULL AND m IS NOT NULL")
+              .groupBy("customer_id").agg(F.min("m").alias("first"), F.collect_set("m").alias("months")))
+    counted = (bought.select("first", F.explode("months").alias("m")).groupBy("first", (F.col("m") - F.col("first")).alias("months_later"))
+               .agg(F.count(F.lit(1)).alias("customers")))
+    everyone = F.max("customers").over(Window.partitionBy("first"))  # all of them bought in the first month
+    month = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return counted.select(month.alias("first_month"), "months_later", "customers", (F.col("customers") / everyone).alias("share"))
+
+
+CUSTOMER_RETENTION_SQL = r"""
+WITH bought AS (SELECT DISTINCT customer_id, date_trunc('month', try_cast(sale_date AS DATE)) AS m FROM daily_sales
+                WHERE customer_id IS NOT NULL AND regexp_full_match(sale_date, '\d{4}-\d{2}-\d{2}') AND try_cast(sale_date AS DATE) IS NOT NULL),
+since AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS f FROM bought)
+SELECT strftime(f, '%Y-%m') AS first_month, date_diff('month', f, m)::INT AS months_later, count(*) AS customers,
+       count(*) / (SELECT count(DISTINCT customer_id) FROM since s WHERE s.f = since.f) AS share
+FROM since GROUP BY f, m
+"""
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers by month of first purchase who bought again in each later month."""
+    return retention(tables.daily_sales(spark, base_dir))

@@ -16,6 +16,7 @@ from tablewright.sources import tables
 IDLE_SECONDS = 30 * 60
 FUNNEL = ("signup", "view", "click", "purchase")
 FUNNEL_SECONDS = 24 * 60 * 60
+CLICK_SECONDS = 60 * 60
 MICROS = 1_000_000
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -115,3 +116,38 @@ def funnel(events: DataFrame, steps: Sequence[str] = FUNNEL, limit_seconds: int
 def event_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who go from signup over view and click to purchase within a day."""
     return funnel(tables.events(spark, base_dir))
+
+
+def purchases_with_clicks(events: DataFrame, within_seconds: int = CLICK_SECONDS) -> DataFrame:
+    """Match each purchase with the same user's latest click in the time before it.
+
+    Returns one row for each distinct purchase: ``event_id``, ``user_id``, ``purchased_at``, and ``click_id`` and
+    ``clicked_at`` of the latest click that is earlier by at most ``within_seconds``; of clicks at one
+    time, the one with the largest id. Without such a click, user or time both are NULL.
+
+    Pairs of purchases and clicks are never formed. Each click is entered in its own slot of
+    ``within_seconds`` and in the next one, where one pass in order of time carries the latest along.
+    """
+    length = within_seconds * MICROS
+    told = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    rows = (events.where("event_type IN ('purchase', 'click')").select("event_type", "event_id", "user_id", "ts").distinct()
+            .withColumn("at", micros("ts")).withColumn("own", _slot(F.col("at"), length)))
+    is_click = F.col("event_type") == "click"
+    slots = F.when(is_click, F.array(F.col("own"), F.col("own") + 1)).otherwise(F.array("own"))
+    before = Window.partitionBy("user_id", "slot").orderBy("at").rangeBetween(-length, -1)
+    click = F.max(F.when(is_click, F.struct("ts", "event_id"))).over(before)
+    matched = rows.where(told).withColumn("slot", F.explode(slots)).withColumn("click", click).where(~is_click)
+    unmatched = rows.where(~told & ~is_click)
+    return matched.unionByName(unmatched, allowMissingColumns=True).select(
+        "event_id", "user_id", F.col("ts").alias("purchased_at"), F.col("click.event_id").alias("click_id"),
+        F.col("click.ts").alias("clicked_at"))
+
+
+PURCHASE_CLICKS_SQL = """
+WITH purchases AS (SELECT DISTINCT event_id, user_id, ts FROM events WHERE event_type = 'purchase'),
+clicks AS (SELECT DISTINCT event_id, user_id, ts FROM events WHERE event_type = 'click'),
+near AS (SELECT p.event_id, p.user_id, p.ts, max({'ts': c.ts, 'event_id': c.event_id}) AS click FROM purchases p JOIN clicks c
+         ON p.user_id = c.user_id AND c.ts < p.ts AND c.ts >= p.ts - INTERVAL 1 HOUR GROUP BY ALL)
+SELECT p.event_id, p.user_id, p.ts AS purchased_at, click.event_id AS click_id, click.ts AS clicked_at
+FROM purchases p LEFT JOIN near n ON p.event_id = n.event_id AND p.user_id = n.user_id AND p.ts = n.ts
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.visits import IDLE_SECONDS, from_micros, micros, user_visits
+from tablewright.plans.visits import IDLE_SECONDS, from_micros, micros, purchases_with_clicks, user_visits
 from tablewright.session import run_folder, stream_path
 from tablewright.sources import schemas
 from tablewright.streaming.feeds import batch_folder, read_stream, run_to_end, write_batches
@@ -65,3 +65,31 @@ def stream_user_sessions(spark: SparkSession, base_dir: str, work_dir: str | Non
     root = work_dir or run_folder(spark, "stream-user-sessions")
     run_to_end(collect_events_stream(events_stream(spark, stream_path(base_dir, "events")), f"{root}/output", f"{root}/checkpoint"))
     return read_visits(spark, f"{root}/output")
+
+
+def collect_purchases_stream(events: DataFrame, output: str, checkpoint: str):
+    """Start adding the purchases and clicks among arriving events to ``output``, once for each batch.
+
+    ``read_purchases`` matches them. A click may arrive long after the purchase it led to, so
+    the latest click before a purchase is told when the result is read.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (batch.where("event_type IN ('purchase', 'click')").select("event_id", "user_id", "ts", "event_type").distinct()
+         .write.mode("overwrite").parquet(batch_folder(output, batch_id)))
+
+    return write_batches(events, checkpoint, handle)
+
+
+def read_purchases(spark: SparkSession, output: str) -> DataFrame:
+    """Each purchase in ``output`` with the user's latest click in the hour before it."""
+    return purchases_with_clicks(spark.read.parquet(output))
+
+
+def stream_purchase_clicks(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Read the stored web events as a stream and match purchases with the clicks before them.
+
+    Run again on the same ``work_dir``, it goes on where it stopped.
+    """
+    root = work_dir or run_folder(spark, "stream-purchase-clicks")
+    run_to_end(collect_purchases_stream(events_stream(spark, stream_path(base_dir, "events")), f"{root}/output", f"{root}/checkpoint"))
+    return read_purchases(spark, f"{root}/output")

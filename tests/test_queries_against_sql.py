@@ -55,6 +55,7 @@ JOBS = [
     (customers.unknown_customers, customers.UNKNOWN_CUSTOMERS_SQL),
     (customers.city_residents, customers.CITY_RESIDENTS_SQL),
     (sales.recent_customer_sales, sales.RECENT_CUSTOMER_SALES_SQL),
+    (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
     (sales.region_growth, sales.REGION_GROWTH_SQL),
     (sales.monthly_region_sales, sales.MONTHLY_REGION_SALES_SQL),
     (sales.weekly_region_sales, sales.WEEKLY_REGION_SALES_SQL),

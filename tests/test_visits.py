@@ -119,3 +119,19 @@ def test_funnel_by_hand(spark):
     assert [tuple(r) for r in visits.funnel(table(spark, rows)).collect()] == [
         (1, "signup", 2, 0), (2, "view", 2, 0), (3, "click", 2, 1), (4, "purchase", 1, 1)]
     assert [(r.users, r.stopped) for r in visits.funnel(table(spark, [])).collect()] == [(0, 0)] * 4
+
+
+def test_purchases_by_hand(spark):
+    rows = [(1, 0, 1, "click"), (2, 60, 1, "purchase"), (3, 61, 1, "purchase"), (4, 61, 1, "click"), (5, 70, 1, "click"), (6, 70, 1, "click"),
+            (7, 80, 1, "purchase"), (7, 80, 1, "purchase"), (7, 130, 1, "purchase"), (8, None, 1, "purchase"), (9, 71, None, "purchase"),
+            (10, 72, 2, "purchase"), (11, 70, None, "click")]
+    got = [(r.event_id, r.click_id) for r in visits.purchases_with_clicks(table(spark, rows)).collect()]
+    assert bag(got) == bag([(2, 1), (3, None), (7, 6), (7, 6), (8, None), (9, None), (10, None)])
+
+
+@pytest.mark.parametrize("data", ["sf", "odd"])
+def test_streamed_purchases_match_sql(spark, data, request, scratch):
+    base = request.getfixturevalue(data)
+    want = bag(duck(base).execute(visits.PURCHASE_CLICKS_SQL).fetchall())
+    for _ in range(2):  # the second run finds nothing new
+        assert bag(stream_visits.stream_purchase_clicks(spark, base, f"{scratch}/{data}").collect()) == want
