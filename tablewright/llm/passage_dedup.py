@@ -18,7 +18,7 @@ from tablewright.session import table_path
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-BANDS, ROWS = 4, 2  # finds 98 % of the pairs at a similarity of 0.8, and more above
+BANDS, ROWS = 6, 3  # finds 98 % of the pairs at a similarity of 0.8, and 5 % of those at 0.2
 PARAGRAPH_WORDS = 8
 PASSAGE_WORDS = 20
 BAND_NAMES = [f"band{i}" for i in range(BANDS)]
@@ -44,6 +44,22 @@ def split_words(text: str | None) -> tuple[list[bytes], np.ndarray]:
     return words, np.union1d(stops, lines)
 
 
+def spans(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the paragraphs that are compared start and end.
+
+    One of fewer than ``PARAGRAPH_WORDS`` words, say a line of a list, takes the short ones after it
+    along until it is long enough. Paragraphs may so overlap, but each depends only on the words it
+    holds. What is still too short is left out.
+    """
+    starts = np.concatenate([[0], ends[:-1]])
+    long = ends - starts >= PARAGRAPH_WORDS
+    joined = ends[np.minimum(np.searchsorted(ends, starts + PARAGRAPH_WORDS), len(ends) - 1)]
+    end_of_short = np.append(starts[long], ends[-1])[np.searchsorted(np.flatnonzero(long), np.arange(len(ends)))]
+    ends = np.where(long, ends, np.minimum(joined, end_of_short))
+    kept = ends - starts >= PARAGRAPH_WORDS
+    return starts[kept], ends[kept]
+
+
 def min_hashes(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each paragraph, one number a band, made of ``ROWS`` least hashes of its shingles."""
     single = np.fromiter(map(crc32, words), np.uint64, len(words))
@@ -51,18 +67,18 @@ def min_hashes(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> np.n
     for k in range(1, SHINGLE):
         shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + single[k:len(words) - SHINGLE + 1 + k]
     shingles ^= shingles >> np.uint64(29)
-    spans = np.stack([starts, ends - SHINGLE + 1], 1).ravel()
+    within = np.stack([starts, ends - SHINGLE + 1], 1).ravel()
     shingles = np.append(shingles, np.uint64(0))  # so that the last span may end with the text
     bands = np.zeros((len(starts), BANDS), np.uint64)
     for k, factor in enumerate(MULTIPLIERS):
         mixed = shingles * factor
         mixed ^= mixed >> np.uint64(32)
-        bands[:, k % BANDS] = bands[:, k % BANDS] * np.uint64(31) + np.minimum.reduceat(mixed, spans)[::2] * factor
+        bands[:, k % BANDS] = bands[:, k % BANDS] * np.uint64(31) + np.minimum.reduceat(mixed, within)[::2] * factor
     return bands.view(np.int64)
 
 
 def paragraphs(docs: DataFrame, what: str) -> DataFrame:
-    """All paragraphs of at least ``PARAGRAPH_WORDS`` words of the whole texts.
+    """The paragraphs of the whole texts, each of at least ``PARAGRAPH_WORDS`` words (see ``spans``).
 
     Returns ``content`` (a hash of the words) and what is asked for: the ``text``, the ``place``
     (``doc_id``, ``start`` and ``words``, counted in words of the document), or the ``bands``.
@@ -79,9 +95,7 @@ def paragraphs(docs: DataFrame, what: str) -> DataFrame:
             found = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 words, ends = split_words(text.as_py())
-                starts = np.concatenate([[0], ends[:-1]])
-                long = ends - starts >= PARAGRAPH_WORDS
-                starts, ends = starts[long], ends[long]
+                starts, ends = spans(ends)
                 if not len(starts):
                     continue
                 parts = [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
@@ -200,9 +214,11 @@ def repeated(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_words:
     first = counts.groupBy("component_id").agg(F.min("first").alias("first_doc_id"))
     found = places.join(counts.join(first, "component_id").drop("first"), "content")
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    gap = F.coalesce((F.lag(F.col("start") + F.col("words")).over(in_order) < F.col("start")).cast("int"), F.lit(1))
-    return (found.withColumn("gap", gap).withColumn("passage", F.sum("gap").over(in_order))
-            .withColumn("length", F.sum("words").over(Window.partitionBy("doc_id", "passage")))
+    end = F.col("start") + F.col("words")
+    apart = F.lag(end).over(in_order) + PARAGRAPH_WORDS <= F.col("start")  # less is a heading or the like
+    passage = Window.partitionBy("doc_id", "passage")
+    return (found.withColumn("gap", F.coalesce(apart.cast("int"), F.lit(1))).withColumn("passage", F.sum("gap").over(in_order))
+            .withColumn("length", F.max(end).over(passage) - F.min("start").over(passage))
             .where(F.col("length") >= min_words)
             .select("doc_id", "start", "words", "component_id", "first_doc_id",
                     (~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))).alias("removed")))

@@ -67,3 +67,17 @@ def test_similar_paragraphs_and_odd_rows(spark):
     assert {(r.doc_id, r.first_doc_id, r.removed) for r in got} == {(1, 1, False), (2, 1, True), (7, 1, True), (None, 1, True)}
     assert sum(r.doc_id == 7 for r in got) == 2
     assert repeated(docs.limit(0)).count() == 0
+
+
+def test_passages_in_short_lines_are_found(spark):
+    rng = random.Random(11)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(6)) for _ in range(10)]
+    verse = "\n".join(lines)
+    split = f"{passage(rng, 12)}\nA heading\n{passage(rng, 12)}"
+    texts = [f"One\n{verse}\n{passage(rng, 30)}", f"{passage(rng, 30)}\n{verse}\nTwo words", passage(rng, 60),
+             f"{split} {passage(rng, 40)}", f"{passage(rng, 40)} {split}"]
+    found = {}
+    for r in repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, set()).update(range(r.start, r.start + r.words))
+    assert set(found) == {0, 1, 3, 4}
+    assert len(found[0]) >= 55 and len(found[1]) >= 55 and len(found[3]) >= 24
