@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -21,7 +22,8 @@ TRAINING_PAGES = 600
 
 # Comments, elements without text of their own, and tags; what lies between is text.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    | <(?P<skip>script|style|template|noscript|svg|iframe|textarea|select)\b [^>]* > .*? (?:</(?P=skip)\s*>|\Z)
+    | <svg(?=[\s/]) [^>]* />
+    | <(?P<skip>script|style|template|noscript|svg|iframe|textarea|select)(?=[\s/>]) [^>]* > .*? (?:</(?P=skip)\s*>|\Z)
     | <(?P<end>/?) (?P<tag>[a-z][^\s/>]*) (?P<rest>(?:[^'"<>]|"[^"<]*"|'[^'<]*')*+) >
     | <[!?/a-z][^>]*>""", re.I | re.S | re.X)
 INLINE = set("a abbr b bdi bdo big cite code em font i ins kbd mark q s small span strike strong sub sup time tt u var wbr".split())
@@ -37,20 +39,21 @@ def blocks(html: str) -> Iterator[tuple[str, frozenset[str], float]]:
     Names are tags and the words in their classes, ids and roles. Character references are
     decoded and white space becomes single spaces; blocks without text are left out.
     """
-    around: list[tuple[str, frozenset[str]]] = []
+    around: list[tuple[str, frozenset[str], bool]] = []  # tags; names and links of all around them
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
 
     def leaf() -> Iterator[tuple[str, frozenset[str], float]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield text, frozenset().union(*(n for _, n in around)), min(1.0, linked / len(text))
+            yield text, around[-1][1] if around else frozenset(), min(1.0, linked / len(text))
 
     for found in [*MARKUP.finditer(html), None]:
         text = html[at:found.start() if found else len(html)]
         if text:
             parts.append(text)
-            linked += len(text) * any(t == "a" for t, _ in around)
+            linked += len(text) * bool(around and around[-1][2])
         if not found:
             break
         at, tag = found.end(), (found["tag"] or "").lower()
@@ -61,16 +64,20 @@ def blocks(html: str) -> Iterator[tuple[str, frozenset[str], float]]:
         if tag not in INLINE:
             yield from leaf()
             parts, linked = [], 0
-        if found["end"] or tag in CLOSED_BY_ITSELF:
+        if opened[tag] and (found["end"] or tag in CLOSED_BY_ITSELF):
             for i in range(len(around) - 1, -1, -1):
                 if around[i][0] == tag:
+                    opened.subtract(t for t, _, _ in around[i:])
                     del around[i:]
                     break
                 if not found["end"] and around[i][0] not in INLINE:
                     break
         if not found["end"] and tag != "hr":
             names = {f".{w.lower()}" for m in NAMES.finditer(found["rest"] or "") for w in WORD.findall(m[1] or m[2] or m[3] or "")}
-            around.append((tag, frozenset({tag, *names} if tag not in INLINE else names)))
+            outer, link = around[-1][1:] if around else (frozenset(), False)
+            names |= {tag} - INLINE
+            around.append((tag, outer if names <= outer else outer | names, link or tag == "a"))
+            opened[tag] += 1
     yield from leaf()
 
 

@@ -48,3 +48,13 @@ def test_stored_pages(spark, sf):
         plain = re.sub(r"<(?!/?b>)[^>]*>", " ", article[1] if article else "").replace("<b>", "").replace("</b>", "")
         wrong += " ".join(unescape(plain).split()) != r.text
     assert wrong <= 0.01 * len(got)
+
+
+def test_tags_that_only_begin_like_hidden_ones_hide_nothing():
+    for tag in ('<svg class="i"/>', "<template-card>", "<select-menu>", "<style-guide>", "<svg><path/></svg>", "<script>x</script>"):
+        assert " ".join(t for t, _, _ in blocks(f"<p>One {tag} two</p><p>three</p>")) == "One two three", tag
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    text = [t for t, _, _ in blocks("<div class='a'>x</i>" * 100_000)]
+    assert len(text) == 100_000
