@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -125,21 +127,19 @@ def similarity(one: F.Column, other: F.Column) -> F.Column:
     return of_batch(one, other)
 
 
-def links_between_groups(block: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
+def links_between_groups(block: list[tuple], min_similarity: float) -> Iterator[tuple[int, int]]:
     """One link for every two groups that hold similar paragraphs, one of them marked ``asks``."""
-    sets = [shingles(t) for t in block["text"]]
-    rows = list(zip(block["content"], block["root"], sets, block["asks"], strict=True))
+    rows = [(content, root, shingles(text), asks) for content, root, text, asks in block]
     others = [r for r in rows if not r[3]]
-    joined: dict[tuple[int, int], tuple[int, int]] = {}
+    joined: set[tuple[int, int]] = set()
     for content, root, own, _ in (r for r in rows if r[3]):
         least, most = min_similarity * len(own), len(own) / min_similarity
         for other, there, its, _ in others:
-            pair = (root, there) if root < there else (there, root)
-            if root != there and least <= len(its) <= most and pair not in joined:
+            if root != there and least <= len(its) <= most and (min(root, there), max(root, there)) not in joined:
                 both = len(own & its)
                 if both >= min_similarity * (len(own) + len(its) - both):
-                    joined[pair] = content, other
-    return pd.DataFrame(list(joined.values()), columns=["content", "other"], dtype="int64")
+                    joined.add((min(root, there), max(root, there)))
+                    yield content, other
 
 
 def remaining_links(shared: DataFrame, texts: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
@@ -167,8 +167,18 @@ def remaining_links(shared: DataFrame, texts: DataFrame, groups: DataFrame, min_
     asking = members.where("root != main").select(
         *columns, F.lit(True).alias("asks"), dealt("ask_blocks").alias("ask_block"), every("blocks").alias("block"))
     asked = members.select(*columns, F.lit(False), every("ask_blocks"), dealt("blocks"))
-    return (asking.union(asked).groupBy("band", "ask_block", "block")
-            .applyInPandas(lambda block: links_between_groups(block, min_similarity), "content long, other long"))
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        blocks = groupby(rows, key=itemgetter(0, 1, 2))
+        links = (link for _, block in blocks for link in links_between_groups([r[3:] for r in block], min_similarity))
+        while some := list(islice(links, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some, strict=True)], ["content", "other"])
+
+    # Most blocks are tiny, so a task reads many of them one after the other from its sorted rows.
+    key = ["band", "ask_block", "block"]
+    return (asking.union(asked).repartition(*key).sortWithinPartitions(*key)
+            .select(*key, "content", "root", "text", "asks").mapInArrow(linked, "content long, other long"))
 
 
 def alike_paragraphs(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
