@@ -65,7 +65,7 @@ def totals_by_city(sales: DataFrame, periods: DataFrame) -> DataFrame:
     day = F.when(scalars.is_iso_date("sale_date"), F.try_to_date("sale_date", "yyyy-MM-dd"))
     sold = (sales.groupBy("customer_id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("total_sales")))
-    moved = (periods.groupBy("customer_id", F.to_date("valid_from").alias("day"))
+    moved = (periods.groupBy("customer_id", F.date_from_unix_date(F.floor(F.unix_seconds("valid_from") / 86400).cast("int")).alias("day"))
              .agg(F.max_by("city", "valid_from").alias("city")))
     so_far = Window.partitionBy("customer_id").orderBy("day")
     return (sold.unionByName(moved, allowMissingColumns=True)
