@@ -270,7 +270,7 @@ GROUP BY 1, 2
 def monthly_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale count and total per month (``YYYY-MM``; NULL for a missing or malformed date)
     and customer region, reduced per customer and month before the join."""
-    month = F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    month = F.when(scalars.is_iso_date("sale_date"),
                    F.substring("sale_date", 1, 7))
     return period_region_totals(tables.daily_sales(spark, base_dir),
                                 tables.customer_dim(spark, base_dir), month, "month")
@@ -342,7 +342,7 @@ def returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     sales = tables.daily_sales(spark, base_dir).filter(
         F.col("customer_id").isNotNull()
-        & F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+        & scalars.is_iso_date("sale_date"))
     days = sales.select("customer_id", F.substring("sale_date", 1, 7).alias("month"),
                         "sale_date").distinct()
     returning = (days.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("days"))
