@@ -61,6 +61,11 @@ EVENTS = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
+LINEITEM = T.StructType([
+    T.StructField("l_orderkey", T.LongType()),
+    T.StructField("l_partkey", T.LongType()),
+])
+
 # Shape of one customer event document. Fields outside it are ignored; names are
 # case-sensitive. The amount is text because senders quote it, leave it empty or write
 # "n/a"; it is validated and converted after parsing.
@@ -83,4 +88,5 @@ TABLES = {
     "employee_profiles": EMPLOYEE_PROFILES,
     "json_feed": JSON_FEED,
     "events": EVENTS,
+    "lineitem": LINEITEM,
 }

@@ -43,3 +43,7 @@ def json_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "events")
+
+
+def lineitem(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "lineitem")

@@ -10,7 +10,7 @@ from tablewright.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 RAW_TABLES = ("daily_sales", "web_orders", "customer_dim", "employees", "employee_profiles", "events",
-              "json_feed")
+              "json_feed", "lineitem")
 
 
 @pytest.fixture(scope="session")

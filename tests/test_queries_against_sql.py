@@ -3,7 +3,7 @@ tables, at sf0.01 and on the table copies with NULLs, repeats and dirty keys."""
 
 import pytest
 
-from tablewright.plans import customers, employees, events, orders, sales, skew
+from tablewright.plans import baskets, customers, employees, events, orders, sales, skew
 from tablewright.streaming import events as stream_events
 from tablewright.streaming import sales as stream_sales
 
@@ -63,6 +63,7 @@ JOBS = [
     (sales.customer_lifetime, sales.CUSTOMER_LIFETIME_SQL),
     (sales.top_customers_by_region, sales.TOP_CUSTOMERS_BY_REGION_SQL),
     (orders.order_rejections_by_country, orders.ORDER_REJECTIONS_BY_COUNTRY_SQL),
+    (baskets.parts_ordered_together, baskets.PARTS_ORDERED_TOGETHER_SQL),
 ]
 
 STREAM_JOBS = [
