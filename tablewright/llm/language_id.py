@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,8 @@ from tablewright.session import table_path
 UNDETERMINED = "und"
 PROFILE_SIZE = 400  # most frequent n-grams kept of a document and of a language
 LONGEST = 3  # characters in the longest n-gram
-SLICE = 1 << 20  # characters counted at a time
+SLICE = 1 << 20  # characters counted at a time, and the rest of the last word
+NO_LETTER = re.compile(r"[\W\d_]")
 
 # For each 16-bit character: itself in lower case if it is a letter, else 0.
 LETTERS = np.array([ord(c.lower()) if c.isalpha() and len(c.lower()) == 1 else ord(c) * c.isalpha()
@@ -44,11 +46,21 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate([chars[~blank] | lead[0], pairs | lead[1], triples[~blank[1:-1]] | lead[2]])
 
 
+def slices(text: str) -> Iterator[str]:
+    """The text in slices that end between words, so that no n-gram is cut or made up."""
+    start = 0
+    while start < len(text):
+        gap = NO_LETTER.search(text, start + SLICE)
+        end = gap.start() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
 def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of the whole text and how often each occurs."""
     if len(text) <= SLICE:
         return np.unique(ngrams(text), return_counts=True)
-    return summed([np.unique(ngrams(text[i:i + SLICE]), return_counts=True) for i in range(0, len(text), SLICE)])
+    return summed([np.unique(ngrams(part), return_counts=True) for part in slices(text)])
 
 
 def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -47,13 +47,14 @@ def tempered_shares(docs: DataFrame, power: float = 0.5, cycle: int = CYCLE) ->
     """Shares that grow with the characters of each source to ``power``, at least 1 of ``cycle``.
 
     Below 1, small sources get more than their part of the text. Brings one number per
-    source to the caller; sources are named collections, of which there are at most ``cycle``.
+    source to the caller. With many sources the cycle grows to four slots each, so that their shares
+    still differ; ``pfair_slots`` limits it, and so the sources to about ``LONGEST_CYCLE / 5``.
     """
-    sizes = docs.groupBy("source").agg(F.sum(F.length("text")).alias("chars")).limit(cycle + 1).collect()
-    if len(sizes) > cycle:
-        raise ValueError(f"more than {cycle} sources")
+    sizes = docs.groupBy("source").agg(F.sum(F.length("text")).alias("chars")).limit(LONGEST_CYCLE).collect()
+    cycle = max(cycle, 4 * len(sizes))
     weights = {r.source: max(r.chars or 0, 1) ** power for r in sizes}
-    return {n: max(1, round(cycle * w / math.fsum(weights.values()))) for n, w in weights.items()}
+    total = math.fsum(weights.values())
+    return {n: max(1, round(cycle * w / total)) for n, w in weights.items()}
 
 
 def scheduled(docs: DataFrame, shares: dict[str | None, int], block_chars: int = BLOCK_CHARS,
@@ -86,7 +87,7 @@ def scheduled(docs: DataFrame, shares: dict[str | None, int], block_chars: int =
     plan = pfair_slots(shares or {None: 1})
     targets = docs.sparkSession.range(1).select(F.inline(F.array(*(
         F.struct(F.lit(name).cast("string").alias("name"), F.lit(len(slots)).cast("long").alias("share"),
-                 F.array(*map(F.lit, slots)).alias("slots")) for name, slots in plan.items()))))
+                 F.split(F.lit(",".join(map(str, slots))), ",").cast("array<int>").alias("slots")) for name, slots in plan.items()))))
     cycle = sum(map(len, plan.values()))
     return (placed.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")), "left")
             .select("row", "source", "chars", "block",

@@ -220,7 +220,8 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
     of about ``GROUP_DOCUMENTS``, and each group leaves less than one sequence of padding.
     With ``in_order``, a group is made of documents that follow each other in the table, and
     ``sequence_id`` grows with their position, so sequences read in order keep a mix of sources.
-    Every row of a repeated document is packed; an empty table gives an empty table.
+    Every row of a repeated document is packed, and so are rows without an id, whose pieces have none
+    either; an empty table gives an empty table.
     """
 
     def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
@@ -234,10 +235,12 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
         cut = pd.DataFrame(rows, columns=["item", "from", "length", "sequence_id", "offset"], dtype="int64")
         ids = ends["ids"].to_numpy()
         cut["ids_crc32"] = [zlib.crc32(ids[i][4 * a:4 * (a + n)]) for i, a, n in zip(cut["item"], cut["from"], cut["length"], strict=True)]
-        for name in ("doc_id", "start", "doc_tokens"):
+        for name in ("doc_id", "unnamed", "start", "doc_tokens"):
             cut[name] = ends[name].to_numpy()[cut["item"]]
         cut["start"] += cut["from"]
-        out = pd.concat([full, cut])[["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]]
+        out = pd.concat([full, cut] if len(full) and len(cut) else [full if len(full) else cut])
+        out["doc_id"] = out["doc_id"].astype("Int64").mask(out["unnamed"].astype(bool))
+        out = out[["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]]
         if in_order:
             numbers = interleaved(len(full), int(cut["sequence_id"].max()) + 1 - len(full) if len(cut) else 0)
             out["sequence_id"] = numbers[out["sequence_id"].to_numpy(int)]
@@ -249,7 +252,9 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
     group = (F.expr(f"position * {groups} div {max(1, total)}") if in_order else
              F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
     docs = with_position(docs) if in_order else docs.withColumn("position", F.lit(0).cast("long"))
+    # A NULL among the ids of a group would turn the others into floats.
     return (document_pieces(docs, tokenizer_file, size).withColumn("group", group)
+            .withColumn("unnamed", F.col("doc_id").isNull()).fillna(0, "doc_id")
             .groupBy("group").applyInPandas(pack, PACKED))
 
 

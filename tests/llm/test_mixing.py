@@ -36,6 +36,13 @@ def test_odd_rows_keep_their_columns(spark):
     assert mixed(docs.limit(0), tempered_shares(docs.limit(0))).count() == 0
 
 
+def test_many_sources(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "concat('s', id % 1500) AS source", "repeat('x', 10 + int(id % 1500)) AS text")
+    rows = scheduled(docs, tempered_shares(docs), block_chars=10, keep="doc_id").select("source", "block", "slot", "release", "deadline").collect()
+    assert len(rows) == 3_000 and all(r.release <= r.slot < r.deadline for r in rows)
+    assert len({(r.source, r.block) for r in rows}) == len({r.slot for r in rows})
+
+
 def test_blocks_fill_up_and_interleave(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     shares = tempered_shares(docs)

@@ -61,6 +61,13 @@ def test_odd_rows(spark):
     assert packed_sequences(twice, FILE).count() == 2
 
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_long_ids_beside_rows_without_an_id(spark, in_order):
+    texts = {2 ** 60 + 1: "a " * 300, 2 ** 60 + 3: "b c", None: "no id " * 90}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    check(packed_sequences(docs, FILE, 64, in_order).collect(), texts, 64)
+
+
 def test_whole_table_with_little_padding(spark, sf):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
     assert check(packed_documents(spark, sf).collect(), texts, 2048) > 0.99
