@@ -32,10 +32,15 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of every SimHash group, once; rows without an id stay."""
-    kept = simhash_groups(docs, words=3, max_bits=2).where("doc_id = component_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id IS NULL"))
+    """One document of every SimHash group: the one with the smallest id, and no id only if none has one.
+
+    Documents are told apart by id and text, so different texts that share an id don't replace each other.
+    """
+    identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.sha2("text", 256)).alias("identity")
+    groups = simhash_groups(docs.select(identity.alias("doc_id"), "text"), words=3, max_bits=2)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("identity"))
+    return (docs.select(F.struct("*").alias("row"), identity).join(kept, "identity", "left_semi")
+            .dropDuplicates(["identity"]).select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
