@@ -24,6 +24,15 @@ def test_odd_documents_pass_through_all_stages(spark):
     assert {r.doc_id for r in last.collect()} == {1, 2, 5, None}
 
 
+def test_documents_that_share_only_an_id_stay(spark):
+    rows = [(1, "one two three four"), (1, "quite another text here"), (1, "one two three four"), (2, "quite another text here"),
+            (None, "one two three four"), (None, "a text without an id"), (None, "a text without an id"), (3, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near-duplicate removal"](spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text or "") for r in kept), key=str) == sorted(
+        [(1, "one two three four"), (1, "quite another text here"), (None, "a text without an id"), (3, "")], key=str)
+
+
 def test_whole_table(spark, sf):
     sequences = defaultdict(int)
     for r in corpus_pipeline.run(spark, sf).collect():
