@@ -17,6 +17,7 @@ from tablewright.session import table_path
 
 BITS = 64
 SEED = 42
+CROWD = 1_000  # fingerprints with one segment in common that are looked up one by one
 CHUNK = 1 << 16  # shingles hashed at a time, which bounds the memory a long text takes
 
 
@@ -52,26 +53,65 @@ def fingerprints(text: F.Column, words: int) -> F.Column:
     return of_batches(text)
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def flips(low: int, high: int) -> F.Column:
+    """Longs with one of the bits from ``low`` to below ``high`` set, after one without any."""
+    return F.array(F.lit(0).cast("long"), *(F.lit(1 << b if b < BITS - 1 else -(1 << b)) for b in range(low, high)))
+
+
+def met_at_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links between fingerprints that meet under a value half way between them.
+
+    Each is entered under every value within half of ``max_bits``. However many are alike, an entry
+    holds no more than there are such values, and all are linked to the smallest in reach.
+    """
+    entries = prints.select(F.col("print").alias("here"), F.col("print").alias("entry"))
+    for _ in range(-(-max_bits // 2)):
+        entries = entries.select("here", F.explode(flips(0, BITS)).alias("flip"), "entry").select(
+            "here", F.col("entry").bitwiseXOR(F.col("flip")).alias("entry")).distinct()
+    met = entries.groupBy("entry").agg(F.collect_list("here").alias("met")).where(F.size("met") > 1)
+    if max_bits % 2:  # two that meet may be one bit too far apart, so the smallest may miss some
+        return met.select(F.explode("met").alias("there"), "met").select("there", F.explode("met").alias("here"))
+    return met.select(F.array_min("met").alias("there"), F.explode("met").alias("here"))
+
+
+def near_fingerprints(prints: DataFrame, max_bits: int, crowd: int = CROWD) -> DataFrame:
     """Links that join all fingerprints within ``max_bits`` differing bits, directly or in steps.
 
-    ``prints`` has one column of distinct longs. Every fingerprint is entered in a table
-    under itself and under each value one flipped bit away, segment by segment; two
-    fingerprints that differ in at most two bits meet under a value between them. An entry
-    holds at most 65 fingerprints however many documents are alike, so each can be linked
-    to the smallest one of its entry, and the complete distance is verified.
+    ``prints`` has one column of distinct longs. This is multi-index hashing (Norouzi et al., 2012):
+    fingerprints are filed by each of their segments. Of two that are near, one segment differs in
+    so few bits that a small Hamming ball around it, one flipped bit at most, holds the other's. So
+    each fingerprint looks up the balls around its segments, and complete distances are verified.
+
+    Where over ``crowd`` fingerprints share a segment, looking all of them up would take the square
+    of their number. Those who would are matched by ``met_at_neighbours`` instead.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
-    if max_bits == 0:
-        return prints.select(F.col(prints.columns[0]).alias("low"), F.col(prints.columns[0]).alias("high")).limit(0)
-    own = F.col(prints.columns[0])
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << b if b < 63 else -(1 << 63)) for b in range(BITS)))
-    entries = prints.select(own.alias("high"), F.explode(F.transform(flips, lambda f: own.bitwiseXOR(f))).alias("entry"))
-    met = entries.groupBy("entry").agg(F.collect_list("high").alias("met")).where(F.size("met") > 1)
-    return (met.select(F.array_min("met").alias("low"), F.explode("met").alias("high"))
-            .where((F.col("low") != F.col("high"))
-                   & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits)))
+    if not 0 <= max_bits <= 8:
+        raise ValueError("max_bits must be from 0 to 8")
+
+    def ball(i: int, segment: F.Column):
+        return lambda flip: F.struct(F.lit(i).alias("segment"), segment.bitwiseXOR(flip).alias("value"))
+
+    prints = prints.toDF("print")
+    number = max(2, max_bits // 2 + 1)
+    borders = [BITS * i // number for i in range(number + 1)]
+    filed, balls = [], []
+    for i, (low, high) in enumerate(zip(borders, borders[1:], strict=False)):
+        segment = F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+        filed.append(F.struct(F.lit(i).alias("segment"), segment.alias("value")))
+        # If the first segments all differ in more bits than their radius, the others have fewer left.
+        radius = max_bits // number - (i > max_bits % number)
+        if radius >= 0:
+            near = flips(0, high - low) if radius else F.array(F.lit(0).cast("long"))
+            balls.append(F.transform(near, ball(i, segment)))
+    table = prints.select(F.col("print").alias("there"), F.inline(F.array(*filed)))
+    asked = prints.select(F.col("print").alias("here"), F.inline(F.concat(*balls)))
+    crowded = table.groupBy("segment", "value").agg(F.count("*").alias("n")).where(F.col("n") > crowd).drop("n").checkpoint()
+    found = table.join(crowded, ["segment", "value"], "left_anti").join(asked, ["segment", "value"]).select("there", "here")
+    if not crowded.isEmpty():
+        inside = asked.join(crowded, ["segment", "value"], "left_semi").select(F.col("here").alias("print")).distinct()
+        found = found.union(met_at_neighbours(inside, max_bits))
+    return (found.where((F.col("there") < F.col("here")) & (F.bit_count(F.col("there").bitwiseXOR(F.col("here"))) <= max_bits))
+            .select(F.col("there").alias("low"), F.col("here").alias("high")))
 
 
 def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:

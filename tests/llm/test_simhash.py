@@ -1,3 +1,6 @@
+import random
+
+import pytest
 import xxhash
 
 from tablewright.llm.components import connected_components
@@ -57,6 +60,20 @@ def test_fingerprints_up_to_two_bits_apart_are_joined(spark):
     assert {p: got.get(p, p) for p in prints} == want
 
 
+@pytest.mark.parametrize("max_bits, crowd", [(0, 1), (1, 6), (2, 1), (2, 6), (2, 1_000), (3, 6), (3, 1_000), (5, 1_000)])
+def test_every_distance_against_brute_force(spark, max_bits, crowd):
+    rng = random.Random(max_bits)
+    prints = {0, -1}
+    for _ in range(12):
+        own = rng.getrandbits(64)
+        for _ in range(8):
+            prints.add((own ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, max_bits)))) - (1 << 63))
+    table = spark.createDataFrame([(p,) for p in prints], "p long")
+    got = {r.node: r.component for r in connected_components(near_fingerprints(table, max_bits, crowd)).collect()}
+    want = smallest_reachable(prints, lambda a, b: ((a ^ b) & (2 ** 64 - 1)).bit_count() <= max_bits)
+    assert {p: got.get(p, p) for p in prints} == want
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(9, 1), (70, 71), (80, 80)]
     table = spark.createDataFrame([*links, (None, 3)], "high long, low long")
