@@ -24,40 +24,48 @@ BANDS, ROWS = 6, 3  # finds 98 % of the pairs at a similarity of 0.8, and 5 % of
 PARAGRAPH_WORDS = 8
 PASSAGE_WORDS = 20
 BAND_NAMES = [f"band{i}" for i in range(BANDS)]
+PORTION = 1 << 19  # characters of text that are cut into paragraphs at a time
 BLOCK = 2_048  # paragraphs of one bucket compared with as many others at a time
 
 MULTIPLIERS = np.random.default_rng(0).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def split_words(text: str | None) -> tuple[list[bytes], np.ndarray]:
-    """The words of a text in lower case, and where its paragraphs end.
+def split_words(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words of some texts in lower case, where their paragraphs end, and where each text ends.
 
     A paragraph ends with its line or with a sentence of at least ``PARAGRAPH_WORDS`` words. So the
     ends inside a passage depend on nothing around it, and copies are cut alike wherever they stand.
     """
     words: list[bytes] = []
-    lines = []
-    for line in (text or "").lower().encode("utf-8", "surrogatepass").split(b"\n"):
-        words += line.split()
-        lines.append(len(words))
+    lines, borders = [], [0]
+    for text in texts:
+        for line in (text or "").lower().encode("utf-8", "surrogatepass").split(b"\n"):
+            words += line.split()
+            lines.append(len(words))
+        borders.append(len(words))
     last = np.frombuffer(b"".join([w[-1:] for w in words]), np.uint8)
     stops = np.flatnonzero((last == ord(".")) | (last == ord("!")) | (last == ord("?"))) + 1
-    stops = stops[np.diff(stops, prepend=0) >= PARAGRAPH_WORDS]
-    return words, np.union1d(stops, lines)
+    begin = np.asarray(borders)[np.searchsorted(borders, stops) - 1]
+    stops = stops[stops - np.maximum(begin, np.append(0, stops[:-1])) >= PARAGRAPH_WORDS]
+    return words, np.setdiff1d(np.union1d(stops, lines), [0]), np.asarray(borders[1:])
 
 
-def spans(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spans(ends: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the paragraphs that are compared start and end.
 
     One of fewer than ``PARAGRAPH_WORDS`` words, say a line of a list, takes the short ones after it
     along until it is long enough. Paragraphs may so overlap, but each depends only on the words it
-    holds. What is still too short is left out.
+    holds. What is still too short is left out. No paragraph goes beyond its text, which ends at one
+    of the ``borders``.
     """
-    starts = np.concatenate([[0], ends[:-1]])
+    if not len(ends):
+        return ends, ends
+    starts = np.append(0, ends[:-1])
     long = ends - starts >= PARAGRAPH_WORDS
     joined = ends[np.minimum(np.searchsorted(ends, starts + PARAGRAPH_WORDS), len(ends) - 1)]
     end_of_short = np.append(starts[long], ends[-1])[np.searchsorted(np.flatnonzero(long), np.arange(len(ends)))]
-    ends = np.where(long, ends, np.minimum(joined, end_of_short))
+    end_of_text = borders[np.searchsorted(borders, ends)]
+    ends = np.where(long, ends, np.minimum(np.minimum(joined, end_of_short), end_of_text))
     kept = ends - starts >= PARAGRAPH_WORDS
     return starts[kept], ends[kept]
 
@@ -79,34 +87,46 @@ def min_hashes(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> np.n
     return bands.view(np.int64)
 
 
+def in_portions(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[str | None]]]:
+    """Ids and texts of a batch, in portions that end with the text that makes them ``PORTION`` long."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        ids.append(doc_id)
+        texts.append(text.as_py())
+        size += len(texts[-1] or "")
+        if size >= PORTION:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def paragraphs(docs: DataFrame, what: str) -> DataFrame:
     """The paragraphs of the whole texts, each of at least ``PARAGRAPH_WORDS`` words (see ``spans``).
 
-    Returns ``content`` (a hash of the words) and what is asked for: the ``text``, the ``place``
-    (``doc_id``, ``start`` and ``words``, counted in words of the document), or the ``bands``.
+    Returns ``content`` (a hash of the words) and what is asked for: the ``place`` (``doc_id``, ``start``
+    and ``words``, counted in words of the document), or the ``text`` or ``bands``. The last two depend on
+    the content alone, so copies that are read together give one row.
     """
     names = ["content", *{"text": ["text"], "place": ["doc_id", "start", "words"], "bands": BAND_NAMES}[what]]
 
-    def column(pieces: tuple) -> pa.Array:
-        if isinstance(pieces[0], list):
-            return pa.array([x for own in pieces for x in own], pa.binary() if what == "text" else pa.int64())
-        return pa.array(np.concatenate(pieces).astype(np.int64))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                words, ends = split_words(text.as_py())
-                starts, ends = spans(ends)
-                if not len(starts):
-                    continue
-                parts = [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-                content = np.fromiter(map(xxh64_intdigest, parts), np.uint64, len(parts)).view(np.int64)
-                found.append((content, parts) if what == "text" else
-                             (content, [doc_id] * len(parts), starts, ends - starts) if what == "place" else
-                             (content, *min_hashes(words, starts, ends).T))
-            if found:
-                yield pa.RecordBatch.from_arrays([column(c) for c in zip(*found, strict=True)], names)
+        for ids, texts in (portion for batch in batches for portion in in_portions(batch)):
+            words, ends, borders = split_words(texts)
+            starts, ends = spans(ends, borders)
+            if not len(starts):
+                continue
+            parts = [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+            content = np.fromiter(map(xxh64_intdigest, parts), np.uint64, len(parts)).view(np.int64)
+            if what == "place":
+                text = np.searchsorted(borders, ends)
+                columns = [[ids[t] for t in text.tolist()], starts - np.append(0, borders)[text], ends - starts]
+            else:
+                one = np.sort(np.unique(content, return_index=True)[1])
+                content = content[one]
+                columns = [[parts[i] for i in one.tolist()]] if what == "text" else min_hashes(words, starts[one], ends[one]).T
+            kind = pa.binary() if what == "text" else pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array(content), *(pa.array(c, kind) for c in columns)], names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {'binary' if n == 'text' else 'long'}" for n in names))
 
