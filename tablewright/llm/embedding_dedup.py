@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,12 +15,24 @@ from tablewright.llm.vectors import comparable, unit_rows
 from tablewright.session import table_path
 
 MIN_COSINE = 0.95
-PASSES = 12
+LEAST_PASSES = 12
+MISSED = 0.005  # share of lone pairs at the least cosine that no pass may bring together
 WINDOW = 256
 HASH_BITS = 63
 BLOCK = 2_048  # vectors of one group compared with as many others at a time
 
 
+def passes_needed(vectors: int, min_cosine: float, window: int) -> int:
+    """How many passes leave at most ``MISSED`` of the pairs apart, whatever the number of vectors.
+
+    A pair shares a window if no plane parts it among the first ones, which cut the vectors into
+    cells of about ``window``. The more vectors there are, the more planes that takes.
+    """
+    parted = math.acos(min(1.0, max(0.0, min_cosine))) / math.pi
+    met = (1 - parted) ** max(0.0, math.log2(max(1, vectors) / window))
+    return LEAST_PASSES if met == 1 else max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-met)))
+
+
 def sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
     """One row per vector and pass, with the signs of random projections as one integer."""
 
@@ -75,7 +88,7 @@ def count_links(pairs: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     return pd.concat(out)
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES,
+def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int | None = None,
                     window: int = WINDOW) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and name the groups they form.
 
@@ -87,14 +100,18 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes:
     Each pass sorts all vectors by other random hyperplanes and compares each with the
     ``window`` before it in its partition; a pair missed in one pass is met in others. With a
     million vectors a pair at cosine 0.95 shares a window in about a quarter of the passes, a
-    pair at 0.99 in more than half. The groups joined from all passes are then compared block by
-    block, so the links inside them are counted in full.
+    pair at 0.99 in more than half. Unless ``passes`` is given, their number grows with the table so
+    that the share of missed pairs does not. The groups joined from all passes are then compared
+    block by block, so the links inside them are counted in full.
     """
     spark = vectors.sparkSession
     usable = vectors.where(comparable(F.col("embedding")) & F.col("vec_id").isNotNull())
     distinct = (usable.groupBy(F.col("embedding").alias("vector"))
                 .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint())
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = distinct.count()
+    passes = passes or passes_needed(count, min_cosine, window)
+    # Windows end with their partition, so a partition holds many of them.
+    partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), count * passes // (64 * window)))
     order = ["size", "pass", "key", "id"]
     links = (sort_keys(distinct.select("id", "vector"), passes).repartitionByRange(partitions, *order)
              .sortWithinPartitions(*order)

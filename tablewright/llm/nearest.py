@@ -123,31 +123,15 @@ def best_in_block(rows: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     return pd.concat(found).astype({"query_id": "int64", "vec_id": "int64"})
 
 
-def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, parts: int = PARTS,
-            target_recall: float = TARGET_RECALL) -> DataFrame:
-    """The ``neighbours`` other vectors with the largest inner product with each query.
-
-    Reads ``vec_id`` and ``embedding``; ``is_query`` selects the queries among the rows.
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` in double precision, ties to
-    the smaller id. Vectors that are NULL, zero or hold NULL or non-finite numbers take no
-    part, nor do ids that are NULL or vectors of another length than most.
+def scores_in_parts(filed: DataFrame, parts: int, neighbours: int) -> DataFrame:
+    """Compare queries and candidates that meet in a part, in blocks of bounded size.
 
-    A neighbour graph of at most ``SAMPLE`` vectors is cut into balanced parts, and a classifier
-    learns which parts hold a vector's neighbours. It files every vector under its likeliest part
-    and sends each query to as many parts as reach ``target_recall`` on the sample. Parts are
-    compared in blocks of bounded size.
+    Reads ``vec_id``, ``vector``, ``query`` and ``parts``: a candidate lies in the first of them, and a
+    query visits all. Returns the nearest candidates of each block.
     """
-    usable = (vectors.where(comparable(F.col("embedding")) & F.col("vec_id").isNotNull())
-              .select("vec_id", F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query")))
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = usable.where(F.size("vector") == (sizes["size"] if sizes else 0))
-    sample = usable.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["vector"]
-    weights, visits = learn_index(matrix(sample), neighbours, parts, target_recall) if len(sample) else (np.zeros((1, 1)), 1)
-
-    counts = usable.agg(F.count("*"), F.count_if("query")).first()
-    candidate_blocks = -(-counts[0] // (BLOCK * weights.shape[1])) or 1
+    counts = filed.agg(F.count("*"), F.count_if("query")).first()
+    candidate_blocks = -(-counts[0] // (BLOCK * parts)) or 1
     query_blocks = -(-counts[1] // BLOCK) or 1
-    filed = usable.withColumn("parts", likely_parts(F.col("vector"), weights, visits))
 
     def block(part: Column, candidates: Column, queries: Column, query: bool) -> list[Column]:
         return ["vec_id", "vector", F.lit(query).alias("query"), part.alias("part"),
@@ -162,10 +146,40 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
     candidates = filed.select(*block(F.col("parts")[0], dealt(candidate_blocks), every(query_blocks), False))
     queries = (filed.where("query").withColumn("part", F.explode("parts"))
                .select(*block(F.col("part"), every(candidate_blocks), dealt(query_blocks), True)))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (candidates.union(queries).groupBy("part", "candidates", "queries")
-            .applyInPandas(lambda rows: best_in_block(rows, neighbours), "query_id long, vec_id long, score double")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
+            .applyInPandas(lambda rows: best_in_block(rows, neighbours), "query_id long, vec_id long, score double"))
+
+
+def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, parts: int = PARTS,
+            target_recall: float = TARGET_RECALL) -> DataFrame:
+    """The ``neighbours`` other vectors with the largest inner product with each query.
+
+    Reads ``vec_id`` and ``embedding``; ``is_query`` selects the queries among the rows.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` in double precision, ties to
+    the smaller id. Vectors that are NULL, zero or hold NULL or non-finite numbers take no
+    part, nor do rows whose id is NULL. Vectors are compared with those of their own length.
+
+    A neighbour graph of at most ``SAMPLE`` vectors is cut into balanced parts, and a classifier
+    learns which parts hold a vector's neighbours. It files every vector under its likeliest part
+    and sends each query to as many parts as reach ``target_recall`` on the sample. The most common
+    length and all of more than ``SAMPLE`` vectors have such an index each; among the few vectors of
+    any other length, a query is compared with all.
+    """
+    usable = (vectors.where(comparable(F.col("embedding")) & F.col("vec_id").isNotNull())
+              .select("vec_id", F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query")))
+    size = F.size("vector")
+    lengths = usable.groupBy(size.alias("size")).count()
+    indexed = {r["size"] for r in [*lengths.orderBy(F.desc("count"), "size").take(1), *lengths.where(F.col("count") > SAMPLE).collect()]}
+    others = usable.where(~size.isin(*indexed))
+    found = scores_in_parts(others.withColumn("parts", F.array(size)), 1, neighbours)
+    for length in sorted(indexed):
+        same = usable.where(size == length)
+        sample = same.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["vector"]
+        weights, visits = learn_index(matrix(sample), neighbours, parts, target_recall)
+        filed = same.withColumn("parts", likely_parts(F.col("vector"), weights, visits))
+        found = found.union(scores_in_parts(filed, weights.shape[1], neighbours))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.embedding_dedup import near_duplicates
+from tablewright.llm.embedding_dedup import near_duplicates, passes_needed
 from tablewright.llm.nearest import nearest, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, component string"
@@ -38,6 +38,14 @@ def test_links_and_groups_equal_brute_force(spark):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [1_000, 10**6, 10**8, 10**10])
+def test_passes_keep_the_share_of_missed_pairs(count):
+    """A pair at cosine 0.95 is on one side of a random plane in 89.9 % of cases."""
+    together = 0.899 ** max(0, np.log2(count / 256))
+    assert (1 - together) ** passes_needed(count, 0.95, 256) <= 0.006
+    assert passes_needed(count, 0.95, 256) <= 80
+
+
 def exact(rows, queries, k):
     """Brute force, with the ids of all rows."""
     return {q: sorted(((-float((np.float64(rows[q]) * np.float64(v)).sum()), i) for i, v in rows.items() if i != q))[:k]
@@ -48,6 +56,8 @@ def test_neighbours_of_odd_rows(spark):
     rows = dict(enumerate(vectors(2, 2, 10)[:30] + [[1.0] * 16] * 30))
     table = spark.createDataFrame([(i, v, "x") for i, v in [*rows.items(), *ODD]], SCHEMA)
     got = nearest(table, F.col("vec_id") % 4 == 0, neighbours=5, target_recall=1.0).collect()
+    short = nearest(table, F.col("vec_id") >= 900, neighbours=5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in short) == [(906, 1, 907, 10.0), (907, 1, 906, 10.0)]
     want = exact(rows, range(0, 60, 4), 5)
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [
         (q, k + 1, i) for q, own in want.items() for k, (_, i) in enumerate(own)]
