@@ -2,6 +2,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
 from tablewright.llm.simhash import near_fingerprints, simhash_groups
@@ -74,6 +75,16 @@ def test_every_distance_against_brute_force(spark, max_bits, crowd):
     assert {p: got.get(p, p) for p in prints} == want
 
 
+def test_lookups_are_never_broadcast(spark):
+    """Each of these fingerprints is looked up under 66 values, which takes some 20 MB for all of them."""
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 256), "id").alias("text"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        assert simhash_groups(docs).count() == 5_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(9, 1), (70, 71), (80, 80)]
     table = spark.createDataFrame([*links, (None, 3)], "high long, low long")
