@@ -12,6 +12,7 @@ from tablewright.session import run_folder, table_path
 
 KEYED_TABLES = ("customer_dim", "daily_sales", "web_orders")
 WORD = r"[\p{L}\p{Nd}]"
+COMMON = 0.01  # share of all words of a feed from which one is looked at before the join
 
 
 def without_mentions(feed: DataFrame, requested: DataFrame, text: str = "raw_json") -> DataFrame:
@@ -21,18 +22,23 @@ def without_mentions(feed: DataFrame, requested: DataFrame, text: str = "raw_jso
     it. Rows with a NULL text stay. Every id must hold a letter or digit.
 
     The last word of an id is a whole word of any text that holds the id. So texts and ids meet in
-    a plain join by word, and only the ids that a text met are searched for in it.
+    a plain join by word, and only the ids that a text met are searched for in it. Texts go by a short
+    hash there: two that share one are searched for the ids of both. Words that fill the feed, such
+    as names of fields, stay out of the join unless they end an id.
     """
     ids = requested.select("customer_id", F.regexp_extract("customer_id", f"({WORD}+)[^\\p{{L}}\\p{{Nd}}]*$", 1).alias("word")).distinct()
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{WORD}+"), F.lit(0)))
-    met = (feed.select(F.sha2(text, 256).alias("_text_key"), F.explode(words).alias("word")).join(ids, "word")
+    words = feed.select(F.xxhash64(text).alias("_text_key"),
+                        F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(f"{WORD}+"), F.lit(0)))).alias("word"))
+    common = joins.frequent_keys(words, "word", COMMON)
+    wanted = {r.word for r in ids.where(F.col("word").isin(common)).select("word").distinct().collect()}
+    met = (words.where(~F.col("word").isin([w for w in common if w not in wanted])).join(ids, "word")
            .groupBy("_text_key").agg(F.collect_set("customer_id").alias("_met")))
 
     def held(customer_id):
         quoted = F.concat(F.lit(r"\Q"), F.replace(customer_id, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
         return F.regexp_like(text, F.concat(F.lit(f"(?<!{WORD})"), quoted, F.lit(f"(?!{WORD})")))
 
-    return (feed.withColumn("_text_key", F.sha2(text, 256)).join(met, "_text_key", "left")
+    return (feed.withColumn("_text_key", F.xxhash64(text)).join(met, "_text_key", "left")
             .where(~F.coalesce(F.exists("_met", held), F.lit(False))).select(feed.columns))
 
 
@@ -46,12 +52,13 @@ def erase_customers(spark: SparkSession, base_dir: str, requested: DataFrame, ta
     customers from the result removes nothing.
     """
     target = target or run_folder(spark, "erased")
-    requested = requested.select("customer_id").dropna().distinct()
+    requested = requested.select("customer_id").dropna()
     report = []
     for name in (*KEYED_TABLES, "json_feed"):
         stored = spark.read.parquet(table_path(base_dir, name))
+        # Grouping the requested ids first would keep Spark from splitting the rows of a customer who has very many.
         kept = (without_mentions(stored, requested) if name == "json_feed"
-                else joins.anti_join(stored, requested, "customer_id").select(stored.columns))
+                else stored.join(requested, "customer_id", "left_anti").select(stored.columns))
         kept.write.parquet(table_path(target, name))
         written = spark.read.parquet(table_path(target, name))
         report += [stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.lit(0).alias("kept")),

@@ -2,8 +2,10 @@
 
 import itertools
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators.item_sets import frequent_sets
 from tablewright.plans import erasure
@@ -52,3 +54,37 @@ def test_erasure_by_hand(spark, scratch):
     assert bag(feed.collect()) == bag((i, t) for i, t in tables["json_feed"][0] if not texts[t])
     again = erasure.erase_customers(spark, f"{scratch}/kept", requested, f"{scratch}/again")
     assert {r.removed_rows for r in again.collect()} == {0}
+
+
+def test_words_that_fill_the_feed(spark):
+    """Only those that end a requested id are joined with the ids."""
+    texts = [f'{{"customer_id": "C{i % 10}", "friend": "{"C-7" if i % 2 else "C-8"}"}}' for i in range(100)]
+    feed = spark.createDataFrame(list(enumerate([*texts, None])), "feed_id long, raw_json string")
+    requested = spark.createDataFrame([("C-7",), ("C2",), ("C-customer",)], "customer_id string")
+    kept = erasure.without_mentions(feed, requested)
+    assert {r.feed_id for r in kept.collect()} == {i for i in range(101) if i == 100 or i % 10 in (0, 4, 6, 8)}
+    left_out = re.search(r"NOT word#\d+ IN.*? AND", kept._jdf.queryExecution().optimizedPlan().toString())[0]
+    assert {"friend", "id", "C", "8", "C1"} <= set(re.findall(r"\w+", left_out))
+    assert not {"7", "customer", "C2"} & set(re.findall(r"\w+", left_out))
+
+
+def test_rows_of_a_very_common_customer_are_split(spark, scratch):
+    for name in erasure.KEYED_TABLES:
+        rows = spark.range(200_000 if name == "daily_sales" else 10)
+        (rows.select("id", F.when(F.col("id") % 2 == 0, "C1").otherwise(F.concat(F.lit("C"), "id")).alias("customer_id"))
+         .write.parquet(table_path(scratch, name)))
+    spark.createDataFrame([], "feed_id long, raw_json string").write.parquet(table_path(scratch, "json_feed"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        requested = spark.createDataFrame([("C3",)], "customer_id string")
+        report = erasure.erase_customers(spark, scratch, requested, f"{scratch}/kept")
+        assert ("daily_sales", 1, 199_999) in bag(report.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    rows = spark.read.parquet(table_path(f"{scratch}/kept", "daily_sales")).where("customer_id = 'C1'")
+    assert rows.select(F.input_file_name()).distinct().count() > 1
