@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which finish
     after a number of rounds that is logarithmic in practice, also for long chains. The
-    links never leave the executors: only a count and a checksum tell that a round changed
-    nothing. Each round is written to the checkpoint folder, so lost executors cost no
-    earlier round.
+    links never leave the executors: joins are merged, since a broadcast would pass through
+    the driver, and only a count and a checksum tell that a round changed nothing. Each round
+    is written to the checkpoint folder, so lost executors cost no earlier round.
     """
     ends = links.toDF("a", "b").where("a != b")
     links = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
@@ -41,12 +41,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.select(F.col("high").alias("node"), F.col("low").alias("next")).union(
         links.select("low", "high"))
     lowest = both.groupBy("node").agg(F.least("node", F.min("next")).alias("low"))
-    return (both.where("next > node").join(lowest, "node")
+    return (both.where("next > node").join(lowest.hint("merge"), "node")
             .select(F.col("next").alias("high"), "low").distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = links.join(lowest, "high").where("low > lowest").select(F.col("low").alias("high"), F.col("lowest").alias("low"))
+    moved = links.join(lowest.hint("merge"), "high").where("low > lowest").select(F.col("low").alias("high"), F.col("lowest").alias("low"))
     return moved.union(lowest.select("high", "lowest")).distinct()

@@ -123,16 +123,16 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFr
     hex digits) and ``component_id``, the smallest ``doc_id`` of its group. NULL and empty
     texts have fingerprint zero and are grouped like any other; a NULL ``doc_id`` keeps its
     row and never names a group that has another id. Repeated rows stay repeated. An empty
-    table gives an empty table.
+    table gives an empty table. Groups are joined by merging, so that none pass through the driver.
     """
     prints = docs.select("doc_id", fingerprints(F.col("text"), words).alias("print")).checkpoint()
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     groups = connected_components(near_fingerprints(distinct.select("print"), max_bits))
-    rooted = distinct.join(groups, distinct["print"] == groups["node"], "left").select(
+    rooted = distinct.join(groups.hint("merge"), distinct["print"] == groups["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
+    named = rooted.join(smallest.hint("merge"), "root").select("print", "component_id")
+    return prints.join(named.hint("merge"), "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -85,6 +85,19 @@ def test_lookups_are_never_broadcast(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_groups_are_never_broadcast(spark):
+    """Even the smallest broadcast of links or groups takes a megabyte, so none may happen below that."""
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.concat(F.lit("one two three "), F.col("id") % 50).alias("text"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    try:
+        linked = connected_components(near_fingerprints(spark.range(500), 2)).collect()
+        groups = simhash_groups(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r.node: r.component for r in linked} == dict.fromkeys(range(500), 0)
+    assert {r.doc_id: r.component_id for r in groups} == {i: i % 50 for i in range(500)}
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(9, 1), (70, 71), (80, 80)]
     table = spark.createDataFrame([*links, (None, 3)], "high long, low long")
